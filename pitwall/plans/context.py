@@ -26,15 +26,23 @@ class Run:
     @classmethod
     def start(cls, spark: SparkSession, lake: Lakehouse | None = None,
               data_source: str = DEFAULT_SOURCE) -> Run:
-        """Start a run; without a lakehouse, a fresh one under the shared storage root."""
+        """Start a run; without a lakehouse, a fresh one under the shared storage root.
+
+        Databases are created on first write (``layers``), so read-only reports
+        leave nothing behind.
+        """
         apply_defaults(spark)
         if lake is None:
             run_id = new_run_id()
             lake = Lakehouse(root=f"{storage_root(spark)}/pitwall/{run_id}",
                              prefix=f"pw{run_id}_")
-        lake.create(spark)
         return cls(spark=spark, lake=lake, load_time=load_time_now(), data_source=data_source)
 
+    def layers(self) -> Lakehouse:
+        """The lakehouse, with its layer databases created if absent."""
+        self.lake.create(self.spark)
+        return self.lake
+
     def next_load(self) -> Run:
         """The same lakehouse with a new load time (the next scheduled run)."""
         return Run(self.spark, self.lake, load_time_now(), self.data_source)

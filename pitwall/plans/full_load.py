@@ -32,7 +32,7 @@ def scored_frame(spark: SparkSession, tables_dir: str, run: Run) -> DataFrame:
 
 
 def _publish(run: Run, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-    table = run.lake.presentation(name)
+    table = run.layers().presentation(name)
     overwrite_table(df, table, partition_by)
     return run.spark.table(table)
 
