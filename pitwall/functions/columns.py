@@ -80,3 +80,8 @@ def digest(value: Column | str, algorithm: str = "md5") -> Column:
 def holds(predicate: Column) -> Column:
     """True only where the predicate is true; an unknown (null) outcome is false."""
     return F.coalesce(predicate, F.lit(False))
+
+
+def id_block(value: Column | str, size: int) -> Column:
+    """Block number of an integer id: ids ``[k*size, (k+1)*size)`` share block ``k``."""
+    return F.floor(col_or_name(value) / F.lit(size)).cast("long")

@@ -39,14 +39,14 @@ def upsert(spark: SparkSession, table: str, source: DataFrame, keys: Sequence[st
     """Keyed upsert: create the table if absent; else matched rows take the
     source values, unmatched source rows are inserted, other rows stay.
 
-    ``source`` must hold at most one row per key (deduplicate it first). With
+    ``source`` must hold at most one row per key (deduplicate it first), and
+    the partition column must be decided by the key (part of it, or derived
+    from it), so that every match lies in a partition the source touches. With
     ``sequence`` (a delivery date), a target row newer than the source row is
     kept, so replaying an old delivery never undoes a later one. Null keys
     never match, so such rows are always inserted.
     """
     keys = list(keys)
-    if partition_by and partition_by not in keys:
-        raise ValueError("partition column must be part of the key for a pruned upsert")
     if not spark.catalog.tableExists(table):
         overwrite_table(source, table, partition_by)
         return

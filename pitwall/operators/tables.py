@@ -30,13 +30,25 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 
 def _clustered(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
-    # One writer task per partition value gives one file per folder instead
-    # of one per task and folder.
+    # Hash-clustering on the partition columns puts every partition value in
+    # exactly one writer task: one file per folder instead of one per task
+    # and folder.
     if partition_by:
         return df.repartition(*partition_by)
     return df
 
 
+@contextlib.contextmanager
+def _parallel_writers(spark: SparkSession, partition_by) -> Iterator[None]:
+    # Without this, adaptive execution may merge the clustered shuffle into a
+    # single task that then writes every folder one after another.
+    if not partition_by:
+        yield
+        return
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
 def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] | str | None = None,
                     path: str | None = None) -> None:
     """Create or replace a Parquet table whole (managed, or external with ``path``)."""
@@ -47,7 +59,8 @@ def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] | str
         writer = writer.partitionBy(*partition_by)
     if path:
         writer = writer.option("path", path)
-    writer.saveAsTable(table)
+    with _parallel_writers(df.sparkSession, partition_by):
+        writer.saveAsTable(table)
 
 
 def append_table(df: DataFrame, table: str, partition_by: Sequence[str] | str | None = None) -> None:
@@ -59,7 +72,8 @@ def append_table(df: DataFrame, table: str, partition_by: Sequence[str] | str |
         overwrite_table(df, table, partition_by)
         return
     target_cols = spark.table(table).columns
-    _clustered(df.select(*target_cols), partition_by).write.insertInto(table)
+    with _parallel_writers(spark, partition_by):
+        _clustered(df.select(*target_cols), partition_by).write.insertInto(table)
 
 
 def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str] | str) -> None:
@@ -76,7 +90,8 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str] |
         return
     target_cols = spark.table(table).columns
     aligned = _clustered(df.select(*target_cols), partition_by)
-    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), \
+            _parallel_writers(spark, partition_by):
         aligned.write.insertInto(table, overwrite=True)
 
 

@@ -32,7 +32,7 @@ from pitwall.plans import marts, reports
 from pitwall.plans.context import Run
 from pitwall.plans.processed import race_row_order
 from pitwall.sources.deliveries import Deliveries
-from pitwall.sources.feeds import FEEDS, Feed
+from pitwall.sources.feeds import FEEDS, RACE_BLOCK, Feed, with_race_block
 
 
 class DeliveryRejected(ValueError):
@@ -47,7 +47,7 @@ class DeliveryRejected(ValueError):
 def _fact_rows(run: Run, feed: Feed, delivered: DataFrame) -> DataFrame:
     shaped = shape(feed, delivered, run.data_source, run.load_time, keep_file_date=True)
     tiebreak = [F.col("result_id").asc()] if feed.name == "results" else []
-    return latest_per_key(shaped, list(feed.keys), tiebreak=tiebreak)
+    return with_race_block(latest_per_key(shaped, list(feed.keys), tiebreak=tiebreak))
 
 
 def _check_conflicts(feed: Feed, delivered: DataFrame, file_date: str) -> None:
@@ -169,8 +169,8 @@ def refresh_mart(run: Run, source: Deliveries, file_date: str, backlog: bool = F
         spark.table(lake.processed("constructors")), spark.table(lake.processed("circuits")),
         run.load_time)
     table = lake.presentation("race_results")
-    upsert(spark, table, mart, ["race_id", "driver_id"], lake.staging, "race_id",
-           sequence="file_date")
+    upsert(spark, table, with_race_block(mart), ["race_id", "driver_id"], lake.staging,
+           RACE_BLOCK, sequence="file_date")
     return table
 
 

@@ -15,7 +15,7 @@ from pitwall.plans import incremental as inc
 from pitwall.plans.context import Run
 from pitwall.plans.processed import incremental_processed
 from pitwall.sources.deliveries import DeliveredTables
-from pitwall.sources.feeds import FEEDS
+from pitwall.sources.feeds import FEEDS, with_race_block
 
 CHANGED_RESULT_COLUMNS = ("result_id", "race_id", "driver_id", "constructor_id", "grid",
                           "position", "position_order", "points", "laps", "time", "file_date")
@@ -72,5 +72,5 @@ def repair_missing_results(spark: SparkSession, tables_dir: str,
     table = run.lake.processed("results")
     complete = incremental_processed(spark, tables_dir, "results", run.data_source,
                                      run.load_time)
-    insert_missing(spark, table, complete, ["race_id", "driver_id"])
+    insert_missing(spark, table, with_race_block(complete), ["race_id", "driver_id"])
     return spark.table(table).select(*CHANGED_RESULT_COLUMNS)

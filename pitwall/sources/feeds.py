@@ -12,7 +12,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import full_name, race_start
+from pitwall.functions.columns import full_name, id_block, race_start
+
+# Race-keyed tables are partitioned by race in blocks of consecutive race ids:
+# a folder per single race would mean tens of thousands of tiny files, while a
+# block is still decided by the key, so an upsert rewrites only the blocks of
+# the races a delivery touches.
+RACE_BLOCK_SIZE = 1000
+RACE_BLOCK = "race_block"
+
+
+def with_race_block(df: DataFrame, size: int = RACE_BLOCK_SIZE) -> DataFrame:
+    """Add the partition column of race-keyed tables, derived from ``race_id``."""
+    return df.withColumn(RACE_BLOCK, id_block("race_id", size))
 
 
 @dataclass(frozen=True)
@@ -102,7 +114,7 @@ RESULTS = Feed(
              ("time", "time"), ("milliseconds", "milliseconds"),
              ("fastest_lap", "fastestLap"), ("rank", "rank"),
              ("fastest_lap_time", "fastestLapTime"), ("fastest_lap_speed", "fastestLapSpeed")),
-    keys=("race_id", "driver_id"), partition_by="race_id")
+    keys=("race_id", "driver_id"), partition_by=RACE_BLOCK)
 
 PIT_STOPS = Feed(
     name="pit_stops", fmt="json", schema=PIT_STOPS_SCHEMA, options={"multiLine": "true"},
@@ -110,14 +122,14 @@ PIT_STOPS = Feed(
     columns=(("race_id", "raceId"), ("driver_id", "driverId"), ("stop", "stop"),
              ("lap", "lap"), ("time", "time"), ("duration", "duration"),
              ("milliseconds", "milliseconds")),
-    keys=("race_id", "driver_id", "stop"), partition_by="race_id", conflicts="reject")
+    keys=("race_id", "driver_id", "stop"), partition_by=RACE_BLOCK, conflicts="reject")
 
 LAP_TIMES = Feed(
     name="lap_times", fmt="csv", schema=LAP_TIMES_SCHEMA, options={"header": "false"},
     file_pattern="lap_times_split*.csv",
     columns=(("race_id", "raceId"), ("driver_id", "driverId"), ("lap", "lap"),
              ("position", "position"), ("time", "time"), ("milliseconds", "milliseconds")),
-    keys=("race_id", "driver_id", "lap"), partition_by="race_id", conflicts="reject")
+    keys=("race_id", "driver_id", "lap"), partition_by=RACE_BLOCK, conflicts="reject")
 
 QUALIFYING = Feed(
     name="qualifying", fmt="json", schema=QUALIFYING_SCHEMA, options={"multiLine": "true"},
@@ -125,7 +137,7 @@ QUALIFYING = Feed(
     columns=(("qualify_id", "qualifyId"), ("race_id", "raceId"), ("driver_id", "driverId"),
              ("constructor_id", "constructorId"), ("number", "number"),
              ("position", "position"), ("q1", "q1"), ("q2", "q2"), ("q3", "q3")),
-    keys=("qualify_id", "race_id"), partition_by="race_id", conflicts="reject")
+    keys=("qualify_id", "race_id"), partition_by=RACE_BLOCK, conflicts="reject")
 
 FEEDS: dict[str, Feed] = {f.name: f for f in (
     CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)}
