@@ -8,6 +8,7 @@ presentation layer and returns it as stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.operators.tables import overwrite_table
 from pitwall.plans import marts, reports
@@ -90,3 +91,47 @@ def dominant_teams_period(spark: SparkSession, tables_dir: str, first_season: in
     if scored is None:
         scored = scored_frame(spark, tables_dir, Run.start(spark))
     return reports.dominant_teams_period(scored, first_season, last_season, min_count)
+
+
+def full_refresh(run: Run, folder_of, deliveries, file_date: str | None = None) -> DataFrame:
+    """The whole full load in dependency order; one row count per table written.
+
+    All eight feeds are loaded from their undated folders (``folder_of``),
+    then the mart, both standings, the uniform-score table (from the
+    deliveries' latest row per race and driver) and the three dominance
+    reports. The first failure stops the run; nothing after it is written.
+    """
+    from pitwall.operators.dedupe import latest_per_key
+    from pitwall.operators.shaping import shape
+    from pitwall.plans.ingest import ingest_all_full
+    from pitwall.sources.feeds import FEEDS
+
+    spark = run.spark
+    counts = [tuple(r) for r in ingest_all_full(run, folder_of, file_date).collect()]
+    lake = run.layers()
+
+    def processed(name: str) -> DataFrame:
+        return spark.table(lake.processed(name))
+
+    def publish(df: DataFrame, name: str) -> DataFrame:
+        out = _publish(run, df, name)
+        counts.append((name, out.count()))
+        return out
+
+    mart = publish(marts.race_results(processed("results"), processed("races"),
+                                      processed("drivers"), processed("constructors"),
+                                      processed("circuits"), run.load_time), "race_results")
+    publish(marts.driver_standings(mart, by_team=True), "driver_standings")
+    publish(marts.constructor_standings(mart), "constructor_standings")
+    shaped = shape(FEEDS["results"], deliveries.raw("results"), run.data_source,
+                   run.load_time, keep_file_date=True)
+    kept = latest_per_key(shaped, list(FEEDS["results"].keys),
+                          tiebreak=[F.col("result_id").asc()])
+    scored = publish(reports.calculated_race_results(kept, processed("races"),
+                                                     processed("drivers"),
+                                                     processed("constructors")),
+                     "calculated_race_results")
+    publish(reports.dominant_drivers(scored), "dominant_drivers")
+    publish(reports.dominant_teams(scored), "dominant_teams")
+    publish(reports.dominant_teams_period(scored), "dominant_teams_period")
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

@@ -74,10 +74,19 @@ class LandedFeeds(Deliveries):
     def folder(self, feed: str, file_date: str) -> str:
         return f"{self.root}/{feed}/file_date={file_date}"
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def delivery(self, feed: str, file_date: str) -> DataFrame:
-        # Only the folder of this delivery is listed and read.
+        """Only the folder of this delivery is listed and read; a delivery
+        without a folder for the feed brought no rows of it."""
         spec = FEEDS[feed]
-        rows = read_delivered(self.spark, self.folder(feed, file_date), spec, spec.file_pattern)
+        folder = self.folder(feed, file_date)
+        if not self._exists(folder):
+            return self.spark.createDataFrame([], f"{spec.schema}, file_date STRING")
+        rows = read_delivered(self.spark, folder, spec, spec.file_pattern)
         return rows.withColumn("file_date", F.lit(file_date))
 
     def raw(self, feed: str) -> DataFrame:

@@ -75,8 +75,15 @@ LAP_TIMES_SCHEMA = ("raceId BIGINT, driverId BIGINT, lap INT, position INT, time
 QUALIFYING_SCHEMA = ("qualifyId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, "
                      "number INT, position INT, q1 STRING, q2 STRING, q3 STRING")
 
+# CSV deliveries quote with '"' and escape a quote by doubling it (RFC 4180),
+# so a backslash (as in the text \N) is an ordinary character.
+CSV = {"escape": '"'}
+# A multi-line JSON document that fails to parse must stop the load: read
+# line by line it would silently turn into rows of nulls.
+MULTI_LINE_JSON = {"multiLine": "true", "mode": "FAILFAST"}
+
 CIRCUITS = Feed(
-    name="circuits", fmt="csv", schema=CIRCUITS_SCHEMA, options={"header": "true"},
+    name="circuits", fmt="csv", schema=CIRCUITS_SCHEMA, options={"header": "true", **CSV},
     file_pattern="circuits*.csv",
     columns=(("circuit_id", "circuitId"), ("circuit_ref", "circuitRef"), ("name", "name"),
              ("location", "location"), ("country", "country"), ("latitude", "lat"),
@@ -84,7 +91,7 @@ CIRCUITS = Feed(
     keys=("circuit_id",), dimension=True)
 
 RACES = Feed(
-    name="races", fmt="csv", schema=RACES_SCHEMA, options={"header": "true"},
+    name="races", fmt="csv", schema=RACES_SCHEMA, options={"header": "true", **CSV},
     file_pattern="races*.csv",
     columns=(("race_id", "raceId"), ("race_year", "year"), ("round", "round"),
              ("circuit_id", "circuitId"), ("name", "name"),
@@ -117,7 +124,7 @@ RESULTS = Feed(
     keys=("race_id", "driver_id"), partition_by=RACE_BLOCK)
 
 PIT_STOPS = Feed(
-    name="pit_stops", fmt="json", schema=PIT_STOPS_SCHEMA, options={"multiLine": "true"},
+    name="pit_stops", fmt="json", schema=PIT_STOPS_SCHEMA, options=MULTI_LINE_JSON,
     file_pattern="pit_stops*.json",
     columns=(("race_id", "raceId"), ("driver_id", "driverId"), ("stop", "stop"),
              ("lap", "lap"), ("time", "time"), ("duration", "duration"),
@@ -125,14 +132,14 @@ PIT_STOPS = Feed(
     keys=("race_id", "driver_id", "stop"), partition_by=RACE_BLOCK, conflicts="reject")
 
 LAP_TIMES = Feed(
-    name="lap_times", fmt="csv", schema=LAP_TIMES_SCHEMA, options={"header": "false"},
+    name="lap_times", fmt="csv", schema=LAP_TIMES_SCHEMA, options={"header": "false", **CSV},
     file_pattern="lap_times_split*.csv",
     columns=(("race_id", "raceId"), ("driver_id", "driverId"), ("lap", "lap"),
              ("position", "position"), ("time", "time"), ("milliseconds", "milliseconds")),
     keys=("race_id", "driver_id", "lap"), partition_by=RACE_BLOCK, conflicts="reject")
 
 QUALIFYING = Feed(
-    name="qualifying", fmt="json", schema=QUALIFYING_SCHEMA, options={"multiLine": "true"},
+    name="qualifying", fmt="json", schema=QUALIFYING_SCHEMA, options=MULTI_LINE_JSON,
     file_pattern="qualifying*.json",
     columns=(("qualify_id", "qualifyId"), ("race_id", "raceId"), ("driver_id", "driverId"),
              ("constructor_id", "constructorId"), ("number", "number"),
@@ -170,7 +177,8 @@ def read_delivered(spark: SparkSession, path: str, feed: Feed,
 
 def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV as landed: every column text, named as its header."""
-    return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    return (spark.read.option("header", "true").option("inferSchema", "false")
+            .options(**CSV).csv(path))
 
 
 def delivered_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
