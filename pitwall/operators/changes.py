@@ -68,15 +68,17 @@ def upsert(spark: SparkSession, table: str, source: DataFrame, keys: Sequence[st
 
 
 def insert_missing(spark: SparkSession, table: str, source: DataFrame,
-                   keys: Sequence[str]) -> None:
+                   keys: Sequence[str], partition_by: str | None = None) -> None:
     """Insert only source rows whose key the table lacks; never update.
 
     Only the new rows are appended, so existing files are left alone and a
-    second run adds nothing.
+    second run adds nothing. With a partition column decided by the key, the
+    lookup reads only the partitions the source touches.
     """
     target = spark.table(table)
     src = cast_to(source, target)
-    missing = src.join(target.select(*keys), list(keys), "left_anti").select(*target.columns)
+    existing = _touched_scope(target, src, partition_by).select(*keys)
+    missing = src.join(existing, list(keys), "left_anti").select(*target.columns)
     missing.write.insertInto(table)
 
 

@@ -44,7 +44,8 @@ class DeliveryRejected(ValueError):
         self.file_date = file_date
 
 
-def _fact_rows(run: Run, feed: Feed, delivered: DataFrame) -> DataFrame:
+def fact_rows(run: Run, feed: Feed, delivered: DataFrame) -> DataFrame:
+    """Shaped rows of a fact delivery, one per key (results: lowest resultId)."""
     shaped = shape(feed, delivered, run.data_source, run.load_time, keep_file_date=True)
     tiebreak = [F.col("result_id").asc()] if feed.name == "results" else []
     return with_race_block(latest_per_key(shaped, list(feed.keys), tiebreak=tiebreak))
@@ -78,7 +79,7 @@ def load_fact(run: Run, source: Deliveries, feed_name: str, file_date: str) -> s
     table = run.layers().processed(feed.name)
     delivered = source.delivery(feed_name, file_date)
     _check_conflicts(feed, delivered, file_date)
-    rows = _fact_rows(run, feed, delivered)
+    rows = fact_rows(run, feed, delivered)
     upsert(run.spark, table, rows, feed.keys, run.lake.staging, feed.partition_by,
            sequence="file_date")
     return table
@@ -94,7 +95,7 @@ def load_fact_backlog(run: Run, source: Deliveries, feed_name: str, upto: str,
     refused = refused_deliveries(source, feed_name, upto)
     if refused:
         delivered = delivered.filter(~F.col("file_date").isin(refused))
-    upsert(run.spark, table, _fact_rows(run, feed, delivered), feed.keys, run.lake.staging,
+    upsert(run.spark, table, fact_rows(run, feed, delivered), feed.keys, run.lake.staging,
            feed.partition_by, sequence="file_date")
     return table
 
