@@ -41,12 +41,20 @@ class Deliveries:
         return rows.filter(F.col("file_date") <= F.lit(file_date))
 
     def dates(self, feeds=DATED_FEEDS) -> list[str]:
-        """Delivery dates found in any dated feed, oldest first (a small list)."""
-        union = None
-        for name in feeds:
-            d = self.raw(name).select("file_date").distinct()
-            union = d if union is None else union.union(d)
-        return sorted(r[0] for r in union.distinct().collect() if r[0] is not None)
+        """Delivery dates found in any dated feed, oldest first (a small list).
+
+        Remembered per source and feed set: a source's deliveries are read
+        once per job, not once per step.
+        """
+        cache = self.__dict__.setdefault("_dates", {})
+        key = tuple(feeds)
+        if key not in cache:
+            union = None
+            for name in feeds:
+                d = self.raw(name).select("file_date").distinct()
+                union = d if union is None else union.union(d)
+            cache[key] = sorted(r[0] for r in union.distinct().collect() if r[0] is not None)
+        return list(cache[key])
 
 
 class DeliveredTables(Deliveries):
