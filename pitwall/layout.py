@@ -63,11 +63,18 @@ class Lakehouse:
                       f"LOCATION '{self.location(layer)}'")
 
     def reset(self, spark: SparkSession, layers=("processed", "presentation")) -> None:
-        """Empty layers before a fresh reload: drop each database and recreate it."""
+        """Empty layers before a fresh reload.
+
+        Every table of each layer is dropped (a managed table takes its data
+        with it; an external table leaves its files), and the layer database
+        stays, or is created, at its location. The layer folder itself is
+        never deleted.
+        """
+        self.create(spark, layers)
         for layer in layers:
-            spark.sql(f"DROP DATABASE IF EXISTS {self.database(layer)} CASCADE")
-            spark.sql(f"CREATE DATABASE {self.database(layer)} "
-                      f"LOCATION '{self.location(layer)}'")
+            for table in self.tables(spark, layer):
+                spark.sql(f"DROP TABLE IF EXISTS {self.table(layer, table)}")
 
     def tables(self, spark: SparkSession, layer: str) -> list[str]:
-        return sorted(t.name for t in spark.catalog.listTables(self.database(layer)))
+        return sorted(t.name for t in spark.catalog.listTables(self.database(layer))
+                      if not t.isTemporary)

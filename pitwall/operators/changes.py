@@ -25,12 +25,25 @@ from pitwall.operators.tables import (
 )
 
 
+def touched_partitions(df: DataFrame, partition_by: str) -> list:
+    """The partition values a set of rows falls in. Only these values come to
+    the driver: at most one per partition of the table."""
+    return [r[0] for r in df.select(partition_by).distinct().collect()]
+
+
+def _in_partitions(target: DataFrame, partition_by: str, values: list) -> DataFrame:
+    # A literal list on the partition column is pruned when the files are listed.
+    keep = F.col(partition_by).isin(values) if values else F.lit(False)
+    if None in values:
+        keep = keep | F.col(partition_by).isNull()
+    return target.filter(keep)
+
+
 def _touched_scope(target: DataFrame, source: DataFrame, partition_by: str | None) -> DataFrame:
     """Target rows in the partitions the source touches (all rows if unpartitioned)."""
     if not partition_by:
         return target
-    touched = source.select(partition_by).distinct()
-    return target.join(touched, partition_by, "left_semi")
+    return _in_partitions(target, partition_by, touched_partitions(source, partition_by))
 
 
 def upsert(spark: SparkSession, table: str, source: DataFrame, keys: Sequence[str],
@@ -94,8 +107,8 @@ def update_where(spark: SparkSession, table: str, predicate: Column,
     types = {f.name: f.dataType for f in target.schema.fields}
     hit = holds(predicate)
     if partition_by:
-        touched = target.filter(hit).select(partition_by).distinct()
-        scope = target.join(touched, partition_by, "left_semi")
+        scope = _in_partitions(target, partition_by,
+                               touched_partitions(target.filter(hit), partition_by))
     else:
         scope = target
     updated = scope.select(*[
@@ -121,14 +134,13 @@ def delete_where(spark: SparkSession, table: str, predicate: Column, staging_roo
     hit = holds(predicate)
     with Staging(spark, staging_root) as staging:
         if partition_by:
-            touched = staging.stage(target.filter(hit).select(partition_by).distinct(), "touched")
-            scope = target.join(touched, partition_by, "left_semi")
-            kept = staging.stage(scope.filter(~hit), "delete")
+            touched = touched_partitions(target.filter(hit), partition_by)
+            kept = staging.stage(_in_partitions(target, partition_by, touched).filter(~hit),
+                                 "delete")
             replace_partitions(kept, table, partition_by)
-            emptied = touched.join(kept.select(partition_by).distinct(), partition_by, "left_anti")
-            # Partition values only: bounded by the number of partitions touched.
-            values = [r[0] for r in emptied.collect()]
-            drop_partitions(spark, table, partition_by, values)
+            remaining = set(touched_partitions(kept, partition_by))
+            drop_partitions(spark, table, partition_by,
+                            [v for v in touched if v not in remaining])
         else:
             kept = staging.stage(target.filter(~hit), "delete")
             kept.write.insertInto(table, overwrite=True)

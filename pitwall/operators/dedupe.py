@@ -18,17 +18,16 @@ def _any_null(keys: Sequence[str]) -> Column:
 def keep_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep the first row of every key under an explicit order.
 
-    Rows with a null key part never match one another, so they are all kept.
-    ``row_number() == 1`` lets Spark apply a partial group limit before the
-    shuffle, so repeated keys are thinned map-side.
+    Rows with a null key part never match one another, so each is kept: it
+    gets a group of its own through a unique tag. One pass, one shuffle on
+    the key; ``row_number() == 1`` lets Spark apply a partial group limit
+    before the shuffle, so repeated keys are thinned map-side.
     """
     keys = list(keys)
-    has_null = _any_null(keys)
-    keyed = df.filter(~has_null)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    ranked = (keyed.withColumn("_rn", F.row_number().over(w))
-              .filter(F.col("_rn") == 1).drop("_rn"))
-    return ranked.unionByName(df.filter(has_null))
+    tagged = df.withColumn("_alone", F.when(_any_null(keys), F.monotonically_increasing_id()))
+    w = Window.partitionBy(*keys, "_alone").orderBy(*order)
+    return (tagged.withColumn("_rn", F.row_number().over(w))
+            .filter(F.col("_rn") == 1).drop("_rn", "_alone"))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: str = "file_date",
@@ -42,9 +41,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: str = "file_dat
 
 
 def conflicting_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys held by more than one distinct row (identical repeats do not count)."""
-    return (df.dropDuplicates().groupBy(*keys).count()
-            .filter(F.col("count") > 1).drop("count"))
+    """Keys held by more than one distinct row (identical repeats do not count).
+
+    One aggregation: a key conflicts when its smallest and largest whole row
+    differ (compared with nulls equal).
+    """
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.select(*keys).filter(F.lit(False))
+    row = F.struct(*others)
+    return (df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+            .filter(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*keys))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

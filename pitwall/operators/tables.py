@@ -63,6 +63,19 @@ def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] | str
         writer.saveAsTable(table)
 
 
+def create_table_as(df: DataFrame, table: str) -> None:
+    """Materialise a query as a Parquet table with CREATE TABLE AS SELECT,
+    replacing an earlier table of that name."""
+    spark = df.sparkSession
+    view = f"_ctas_{uuid.uuid4().hex[:12]}"
+    df.createOrReplaceTempView(view)
+    try:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet AS SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def append_table(df: DataFrame, table: str, partition_by: Sequence[str] | str | None = None) -> None:
     """Append rows; create the table on first use. A rerun appends again."""
     spark = df.sparkSession

@@ -34,7 +34,8 @@ def races_filtered(spark: SparkSession, tables_dir: str, season: int = 2019, rou
                    up_to_round: bool = False) -> DataFrame:
     """Races of a season whose round equals (or is at most) ``round_``."""
     races = season_races(spark, tables_dir, season)
-    test = (F.col("round") <= round_) if up_to_round else (F.col("round") == round_)
+    # The combined condition as SQL text, as analysts write it.
+    test = f"race_year = {int(season)} AND round {'<=' if up_to_round else '='} {int(round_)}"
     return races.filter(test).select("race_id", "race_year", "round", "circuit_id", "name",
                                      "race_timestamp")
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.changes import upsert
 from pitwall.operators.dedupe import conflicting_keys, duplicate_keys, latest_per_key
 from pitwall.operators.shaping import shape
-from pitwall.operators.tables import overwrite_table, replace_partitions
+from pitwall.operators.tables import create_table_as, overwrite_table, replace_partitions
 from pitwall.plans import marts, reports
 from pitwall.plans.context import Run
 from pitwall.plans.processed import race_row_order
@@ -205,5 +205,5 @@ def rebuild_scores(run: Run) -> str:
         spark.table(lake.processed("results")), spark.table(lake.processed("races")),
         spark.table(lake.processed("drivers")), spark.table(lake.processed("constructors")))
     table = lake.presentation("calculated_race_results")
-    overwrite_table(scored, table)
+    create_table_as(scored, table)
     return table

@@ -184,3 +184,16 @@ def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
 def delivered_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A feed delivered as a Parquet table (``<tables_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """Read a CSV and let Spark infer the types: an extra pass over the data, for
+    inspecting a new feed. A clean HH:mm:ss column comes back as a timestamp on
+    today's date, so loads declare their schema instead."""
+    return (spark.read.option("header", str(header).lower()).option("inferSchema", "true")
+            .options(**CSV).csv(path))
+
+
+def read_json_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read JSON with an inferred (possibly nested) schema; dates stay text."""
+    return spark.read.option("multiLine", str(multi_line).lower()).json(path)

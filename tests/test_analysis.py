@@ -90,3 +90,13 @@ def test_approx_lap_quantiles_within_rank_error(spark, medium_dir):
         for target, v in ((0.5, row.p50_ms), (0.9, row.p90_ms)):
             frac = bisect.bisect_right(vals, v) / len(vals)
             assert abs(frac - target) <= 0.01 + 1.0 / len(vals), (race, target)
+
+
+def test_race_craft_reports_match_sql(spark, medium_dir, odd_dir):
+    from pitwall.plans import race_craft
+    from pitwall.plans import race_craft_sql as rsql
+    for tables in (medium_dir, odd_dir):
+        assert_same_rows(race_craft.grid_to_finish_by_circuit(spark, tables), tables,
+                         rsql.GRID_TO_FINISH_BY_CIRCUIT_SQL)
+        assert_same_rows(race_craft.teammate_head_to_head_report(spark, tables), tables,
+                         rsql.TEAMMATE_HEAD_TO_HEAD_SQL)
