@@ -48,3 +48,9 @@ def test_reports_on_odd_tables(spark, odd_dir):
                      sql.DRIVER_STANDINGS_SQL)
     assert_same_rows(full_load.calculated_race_results(spark, odd_dir), odd_dir,
                      sql.CALCULATED_RACE_RESULTS_SQL)
+
+
+def test_reset_empties_both_layers(spark, small_dir):
+    from pitwall.plans import catalog
+    rows = {r.layer: r.tables for r in catalog.reset_layers(spark, small_dir).collect()}
+    assert rows == {"processed": 0, "presentation": 0}
