@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.dedupe import latest_per_key, rows_per_key
+from pitwall.operators.dedupe import duplicate_keys, latest_per_key, rows_per_key
 from pitwall.plans import reports
 from pitwall.plans.context import Run
 from pitwall.plans.full_load import mart_frame
@@ -149,10 +149,48 @@ def rows_per_race_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def results_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Race and driver pairs delivered more than once, with ids and deliveries."""
-    results = delivered_table(spark, tables_dir, "results")
-    return (results.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"))
+    """Race and driver pairs delivered more than once, with ids and deliveries.
+
+    Two phases: a cheap count per pair finds the repeated ones (a small share),
+    and only their rows are gathered into id lists, so no list is built for
+    the pairs delivered once.
+    """
+    results = delivered_table(spark, tables_dir, "results").select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"),
+        "resultId", "file_date")
+    keys = ["race_id", "driver_id"]
+    repeated = duplicate_keys(results, keys).select(*keys)
+    return (results.join(repeated, keys, "left_semi")
+            .groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("row_count"),
                  F.sort_array(F.collect_set("resultId")).alias("result_ids"),
-                 F.count_distinct("file_date").alias("deliveries"))
-            .filter(F.col("row_count") > 1))
+                 F.count_distinct("file_date").alias("deliveries")))
+
+
+def lap_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pace consistency per race and driver, from the loaded lap times.
+
+    Laps counted are those with a time; ``best_ms`` is the fastest, ``p25_ms``
+    and ``p75_ms`` approximate quartiles (rank error at most 1/accuracy), and
+    ``laps_within_107`` counts laps no slower than 107% of the best.
+    """
+    run = Run.start(spark)
+    laps = incremental_processed(spark, tables_dir, "lap_times", run.data_source, run.load_time)
+    timed = laps.filter(F.col("milliseconds").isNotNull()).select(
+        "race_id", "driver_id", "milliseconds")
+    per_driver = (timed.groupBy("race_id", "driver_id")
+                  .agg(F.count(F.lit(1)).alias("laps"),
+                       F.min("milliseconds").alias("best_ms"),
+                       F.percentile_approx("milliseconds", [0.25, 0.75], QUANTILE_ACCURACY)
+                       .alias("q")))
+    within = (timed.join(per_driver.select("race_id", "driver_id", "best_ms"),
+                         ["race_id", "driver_id"])
+              .filter(F.col("milliseconds") * 100 <= F.col("best_ms") * 107)
+              .groupBy("race_id", "driver_id")
+              .agg(F.count(F.lit(1)).alias("laps_within_107")))
+    return (per_driver.join(within, ["race_id", "driver_id"], "left")
+            .select("race_id", "driver_id", "laps", "best_ms",
+                    F.col("q")[0].cast("int").alias("p25_ms"),
+                    F.col("q")[1].cast("int").alias("p75_ms"),
+                    F.coalesce("laps_within_107", F.lit(0)).cast("long")
+                    .alias("laps_within_107")))

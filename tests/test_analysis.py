@@ -100,3 +100,25 @@ def test_race_craft_reports_match_sql(spark, medium_dir, odd_dir):
                          rsql.GRID_TO_FINISH_BY_CIRCUIT_SQL)
         assert_same_rows(race_craft.teammate_head_to_head_report(spark, tables), tables,
                          rsql.TEAMMATE_HEAD_TO_HEAD_SQL)
+
+
+def test_lap_time_consistency_against_brute_force(spark, small_dir):
+    import bisect
+    got = {(r.race_id, r.driver_id): r
+           for r in analysis.lap_time_consistency(spark, small_dir).collect()}
+    con = duck(small_dir)
+    rows = con.execute(
+        "SELECT raceId, driverId, list(milliseconds) FROM (SELECT DISTINCT ON "
+        "(raceId, driverId, lap) * FROM lap_times ORDER BY raceId, driverId, lap, "
+        "file_date DESC) WHERE milliseconds IS NOT NULL GROUP BY raceId, driverId").fetchall()
+    assert len(got) == len(rows)
+    for race, driver, ms in rows:
+        vals = sorted(ms)
+        r = got[(race, driver)]
+        assert r.laps == len(vals) and r.best_ms == vals[0]
+        assert r.laps_within_107 == sum(1 for v in vals if v * 100 <= vals[0] * 107)
+        slack = 0.01 + 1.0 / len(vals)
+        for target, v in ((0.25, r.p25_ms), (0.75, r.p75_ms)):
+            below = bisect.bisect_left(vals, v) / len(vals)
+            at_most = bisect.bisect_right(vals, v) / len(vals)
+            assert below - slack <= target <= at_most + slack
