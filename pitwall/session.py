@@ -60,7 +60,6 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="pitwall-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
