@@ -105,8 +105,10 @@ def races_circuits_cross(spark: SparkSession, tables_dir: str, season: int = 201
     """Every race of the season paired with every selected circuit.
 
     The product is the feature here, and both sides are filtered first: one
-    season's races times the circuits below an id.
+    season's races times the circuits below an id. Circuit ids are unique, so
+    the circuit side holds at most ``below_id`` rows whatever the data size;
+    that bound is what makes broadcasting it safe.
     """
     circuits, races = _sides(spark, tables_dir, season, below_id)
-    return (races.crossJoin(circuits)
+    return (races.crossJoin(F.broadcast(circuits))
             .select("r.race_id", "r.race_name", "r.round", "c.circuit_id", "c.circuit_name"))
