@@ -30,11 +30,14 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
 
 
 def _clustered(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
-    # Hash-clustering on the partition columns puts every partition value in
-    # exactly one writer task: one file per folder instead of one per task
-    # and folder.
+    # Clustering on the partition columns gives each partition value its own
+    # writer task: one file per folder instead of one per task and folder.
+    # "rebalance" rather than a plain repartition lets adaptive execution
+    # split a partition value that holds a large share of the rows into
+    # several tasks and files, so a hot race block or season is not written
+    # by a single task.
     if partition_by:
-        return df.repartition(*partition_by)
+        return df.hint("rebalance", *partition_by)
     return df
 
 
