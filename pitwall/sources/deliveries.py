@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.sources.feeds import DATED_FEEDS, FEEDS, delivered_table, read_delivered
+from pitwall.sources.feeds import (
+    DATED_FEEDS,
+    EMPTY_MARKER,
+    FEEDS,
+    delivered_table,
+    keep_empty_text,
+    read_delivered,
+)
 
 
 class Deliveries:
@@ -103,7 +110,10 @@ class LandedFeeds(Deliveries):
                 .options(**spec.options).option("pathGlobFilter", spec.file_pattern or "*")
                 .option("basePath", f"{self.root}/{feed}"))
         path = f"{self.root}/{feed}"
-        rows = rows.csv(path) if spec.fmt == "csv" else rows.json(path)
+        if spec.fmt == "csv":
+            rows = keep_empty_text(rows.option("emptyValue", EMPTY_MARKER).csv(path))
+        else:
+            rows = rows.json(path)
         return rows.withColumn("file_date", F.col("file_date").cast("string"))
 
     def snapshot(self, feed: str, file_date: str) -> DataFrame:

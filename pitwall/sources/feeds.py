@@ -78,6 +78,10 @@ QUALIFYING_SCHEMA = ("qualifyId BIGINT, raceId BIGINT, driverId BIGINT, construc
 # CSV deliveries quote with '"' and escape a quote by doubling it (RFC 4180),
 # so a backslash (as in the text \N) is an ordinary character.
 CSV = {"escape": '"'}
+# An unquoted empty field is a null and a quoted empty field ("") is empty
+# text. Spark's reader would turn both into null, so a quoted empty field is
+# first read as this marker and then turned back into empty text.
+EMPTY_MARKER = "\u0000"
 # A multi-line JSON document that fails to parse must stop the load: read
 # line by line it would silently turn into rows of nulls.
 MULTI_LINE_JSON = {"multiLine": "true", "mode": "FAILFAST"}
@@ -169,16 +173,24 @@ def read_delivered(spark: SparkSession, path: str, feed: Feed,
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if feed.fmt == "csv":
-        return reader.csv(path)
+        return keep_empty_text(reader.option("emptyValue", EMPTY_MARKER).csv(path))
     if feed.fmt == "json":
         return reader.json(path)
     raise ValueError(f"unknown feed format {feed.fmt!r}")
 
 
+def keep_empty_text(df: DataFrame) -> DataFrame:
+    """Turn the quoted-empty marker of a CSV read back into empty text."""
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string" else F.col(f.name)
+        for f in df.schema.fields])
+
+
 def read_untyped_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered CSV as landed: every column text, named as its header."""
-    return (spark.read.option("header", "true").option("inferSchema", "false")
-            .options(**CSV).csv(path))
+    return keep_empty_text(spark.read.option("header", "true").option("inferSchema", "false")
+                           .options(**CSV).option("emptyValue", EMPTY_MARKER).csv(path))
 
 
 def delivered_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -190,8 +202,9 @@ def read_csv_inferred(spark: SparkSession, path: str, header: bool = True) -> Da
     """Read a CSV and let Spark infer the types: an extra pass over the data, for
     inspecting a new feed. A clean HH:mm:ss column comes back as a timestamp on
     today's date, so loads declare their schema instead."""
-    return (spark.read.option("header", str(header).lower()).option("inferSchema", "true")
-            .options(**CSV).csv(path))
+    return keep_empty_text(spark.read.option("header", str(header).lower())
+                           .option("inferSchema", "true").options(**CSV)
+                           .option("emptyValue", EMPTY_MARKER).csv(path))
 
 
 def read_json_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -21,7 +21,7 @@ from pitwall.operators.tables import overwrite_table
 from pitwall.plans import incremental as inc
 from pitwall.plans.context import Run
 from pitwall.sources.deliveries import LandedFeeds
-from pitwall.sources.feeds import FEEDS, with_race_block
+from pitwall.sources.feeds import EMPTY_MARKER, FEEDS, keep_empty_text, with_race_block
 
 DEFAULT_FILES_PER_BATCH = 8
 
@@ -30,13 +30,16 @@ def delivery_stream(run: Run, source: LandedFeeds, feed: str,
                     files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """A streaming DataFrame of a feed's delivery files, each row with its ``file_date``."""
     spec = FEEDS[feed]
-    return (run.spark.readStream.schema(f"{spec.schema}, file_date STRING")
-            .options(**spec.options)
-            .option("pathGlobFilter", spec.file_pattern or "*")
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("basePath", f"{source.root}/{feed}")
-            .format(spec.fmt)
-            .load(f"{source.root}/{feed}"))
+    reader = (run.spark.readStream.schema(f"{spec.schema}, file_date STRING")
+              .options(**spec.options)
+              .option("pathGlobFilter", spec.file_pattern or "*")
+              .option("maxFilesPerTrigger", files_per_batch)
+              .option("basePath", f"{source.root}/{feed}")
+              .format(spec.fmt))
+    if spec.fmt == "csv":
+        return keep_empty_text(reader.option("emptyValue", EMPTY_MARKER)
+                               .load(f"{source.root}/{feed}"))
+    return reader.load(f"{source.root}/{feed}")
 
 
 def _drain(stream: DataFrame, checkpoint: str, apply_batch) -> None:
