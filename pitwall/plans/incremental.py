@@ -157,17 +157,23 @@ def refresh_mart(run: Run, source: Deliveries, file_date: str, backlog: bool = F
     lake = run.layers()
     results = spark.table(lake.processed("results"))
     if backlog:
+        # Every race version with the deliveries it was current in, and the
+        # dimensions as delivered up to the backlog's last delivery.
         results = _only(results.filter(F.col("file_date") <= F.lit(file_date)), dates)
         races = race_versions(run, source, file_date)
+        dims = {name: shape(FEEDS[name], source.snapshot(name, file_date), run.data_source,
+                            run.load_time, file_date=file_date)
+                for name in ("drivers", "constructors", "circuits")}
     else:
         # Only this delivery's rows; its races as now loaded (latest up to D).
         results = results.filter(F.col("file_date") == F.lit(file_date))
         races = (spark.table(lake.processed("races"))
                  .withColumn("race_valid_from", F.lit(""))
                  .withColumn("race_valid_to", F.lit(None).cast("string")))
+        dims = {name: spark.table(lake.processed(name))
+                for name in ("drivers", "constructors", "circuits")}
     mart = marts.race_results_incremental(
-        results, races, spark.table(lake.processed("drivers")),
-        spark.table(lake.processed("constructors")), spark.table(lake.processed("circuits")),
+        results, races, dims["drivers"], dims["constructors"], dims["circuits"],
         run.load_time)
     table = lake.presentation("race_results")
     upsert(spark, table, with_race_block(mart), ["race_id", "driver_id"], lake.staging,
