@@ -153,10 +153,6 @@ class Staging:
         self.cleanup()
 
 
-def table_columns(spark: SparkSession, table: str) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in spark.table(table).schema.fields]
-
-
 def cast_to(df: DataFrame, schema_of: DataFrame) -> DataFrame:
     """Select ``schema_of``'s columns from ``df``, cast explicitly to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
