@@ -192,6 +192,8 @@ class VersionedTable:
         counts = diff.agg(F.count_if(F.col("_in_new")).alias("after"),
                           F.count_if(F.col("_in_new") & ~F.col("_in_old")).alias("opened"),
                           F.count_if(F.col("_in_old") & ~F.col("_in_new")).alias("closed")).first()
+        if operation == "UPDATE" and updated is None:
+            updated = counts.opened
         self._append_change(version, changed_at, operation,
                             counts.opened if inserted is None else inserted,
                             0 if updated is None else updated,
@@ -200,6 +202,23 @@ class VersionedTable:
         self._remove(staged)
         return version
 
+    def update(self, predicate, assignments: dict, changed_at: datetime) -> int:
+        """Assign expressions where the predicate holds (null counts as false), as a
+        new UPDATE version; every assignment reads the old row."""
+        hit = F.coalesce(predicate, F.lit(False))
+        current = self.current()
+        types = {f.name: f.dataType for f in current.schema.fields}
+        changed = current.select(*[
+            (F.when(hit, assignments[c].cast(types[c])).otherwise(F.col(c))
+             if c in assignments else F.col(c)).alias(c) for c in self.columns])
+        return self.commit(changed, "UPDATE", changed_at, inserted=0, deleted=0)
+
+    def delete(self, predicate, changed_at: datetime) -> int:
+        """Remove rows where the predicate holds (null keeps the row), as a new
+        DELETE version."""
+        kept = self.current().filter(~F.coalesce(predicate, F.lit(False)))
+        return self.commit(kept, "DELETE", changed_at, inserted=0, updated=0)
+
     def restore(self, version: int, changed_at: datetime) -> int:
         """Make ``version`` current again, recorded as a new RESTORE version."""
         rows = self.as_of_version(version)

@@ -143,3 +143,22 @@ def test_mask_sha256_and_unknown_field(spark, small_dir):
     plain = dc.mask_driver_identity(spark, small_dir, fields=("no_such_field",))
     assert "driver_name" in plain.columns
     assert any(r.driver_name and " " in r.driver_name for r in plain.collect())
+
+
+def test_update_and_delete_are_versions(spark, small_dir):
+    from datetime import datetime, timezone
+    table = dc.merged_driver_table(spark, small_dir)
+    before = table.current().collect()
+    latest = table.latest_version()
+    v_update = table.update(F.col("surname").isNotNull(), {"surname": F.upper("surname")},
+                            datetime.now(timezone.utc))
+    after = table.current().collect()
+    assert sorted((r.driverId is None, r.surname.upper() if r.surname else None) for r in before) \
+        == sorted((r.driverId is None, r.surname) for r in after)
+    v_delete = table.delete(F.col("driverId").isNull(), datetime.now(timezone.utc))
+    assert table.current().filter("driverId is null").count() == 0
+    assert table.current().count() == sum(1 for r in before if r.driverId is not None)
+    ops = [r.operation for r in table.summary().collect()]
+    assert ops[-2:] == ["UPDATE", "DELETE"] and v_delete == v_update + 1 == latest + 2
+    assert rows_of_spark(table.as_of_version(latest)) == rows_of_spark(
+        spark.createDataFrame(before, table.current().schema))
