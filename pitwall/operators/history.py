@@ -224,6 +224,10 @@ class VersionedTable:
         rows = self.as_of_version(version)
         return self.commit(rows, "RESTORE", changed_at, updated=0)
 
+    def restore_at(self, moment: datetime, changed_at: datetime) -> int:
+        """Restore the last version committed at or before ``moment``."""
+        return self.restore(self.version_at(moment), changed_at)
+
     def purge(self, retention_hours: float = DEFAULT_RETENTION_HOURS,
               now: datetime | None = None, allow_short_retention: bool = False) -> DataFrame:
         """Erase row states only versions older than the retention still need.

@@ -162,3 +162,11 @@ def test_update_and_delete_are_versions(spark, small_dir):
     assert ops[-2:] == ["UPDATE", "DELETE"] and v_delete == v_update + 1 == latest + 2
     assert rows_of_spark(table.as_of_version(latest)) == rows_of_spark(
         spark.createDataFrame(before, table.current().schema))
+
+
+def test_restore_by_time(spark, small_dir):
+    from datetime import datetime, timezone
+    table = dc.merged_driver_table(spark, small_dir)
+    first_merge = table.summary().collect()[1]
+    table.restore_at(first_merge.changed_at, datetime.now(timezone.utc))
+    assert rows_of_spark(table.current()) == rows_of_spark(table.as_of_version(1))
