@@ -31,7 +31,8 @@ def touched_partitions(df: DataFrame, partition_by: str) -> list:
     return [r[0] for r in df.select(partition_by).distinct().collect()]
 
 
-def _in_partitions(target: DataFrame, partition_by: str, values: list) -> DataFrame:
+def in_partitions(target: DataFrame, partition_by: str, values: list) -> DataFrame:
+    """Rows of the given partitions only."""
     # A literal list on the partition column is pruned when the files are listed.
     keep = F.col(partition_by).isin(values) if values else F.lit(False)
     if None in values:
@@ -43,7 +44,7 @@ def _touched_scope(target: DataFrame, source: DataFrame, partition_by: str | Non
     """Target rows in the partitions the source touches (all rows if unpartitioned)."""
     if not partition_by:
         return target
-    return _in_partitions(target, partition_by, touched_partitions(source, partition_by))
+    return in_partitions(target, partition_by, touched_partitions(source, partition_by))
 
 
 def upsert(spark: SparkSession, table: str, source: DataFrame, keys: Sequence[str],
@@ -107,7 +108,7 @@ def update_where(spark: SparkSession, table: str, predicate: Column,
     types = {f.name: f.dataType for f in target.schema.fields}
     hit = holds(predicate)
     if partition_by:
-        scope = _in_partitions(target, partition_by,
+        scope = in_partitions(target, partition_by,
                                touched_partitions(target.filter(hit), partition_by))
     else:
         scope = target
@@ -135,7 +136,7 @@ def delete_where(spark: SparkSession, table: str, predicate: Column, staging_roo
     with Staging(spark, staging_root) as staging:
         if partition_by:
             touched = touched_partitions(target.filter(hit), partition_by)
-            kept = staging.stage(_in_partitions(target, partition_by, touched).filter(~hit),
+            kept = staging.stage(in_partitions(target, partition_by, touched).filter(~hit),
                                  "delete")
             replace_partitions(kept, table, partition_by)
             remaining = set(touched_partitions(kept, partition_by))

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.changes import upsert
+from pitwall.operators.changes import in_partitions, touched_partitions, upsert
 from pitwall.operators.dedupe import conflicting_keys, latest_per_key
 from pitwall.operators.shaping import shape
 from pitwall.operators.tables import create_table_as, overwrite_table, replace_partitions
@@ -59,12 +59,14 @@ def _check_conflicts(feed: Feed, delivered: DataFrame, file_date: str) -> None:
         raise DeliveryRejected(feed.name, file_date)
 
 
-def refused_deliveries(source: Deliveries, feed_name: str, upto: str | None) -> list[str]:
-    """Deliveries up to ``upto`` that a per-delivery load would refuse (a short list)."""
+def refused_deliveries(source: Deliveries, feed_name: str, upto: str | None,
+                       dates: list[str] | None = None) -> list[str]:
+    """Deliveries up to ``upto`` (or among ``dates``) that a per-delivery load would
+    refuse (a short list). Only those deliveries are read."""
     feed = FEEDS[feed_name]
     if feed.conflicts != "reject":
         return []
-    shaped = source.up_to(feed_name, upto).select(*feed.select_list(), "file_date")
+    shaped = _only(source.up_to(feed_name, upto), dates).select(*feed.select_list(), "file_date")
     bad = conflicting_keys(shaped, [*feed.keys, "file_date"]).select("file_date").distinct()
     return sorted(r[0] for r in bad.collect())
 
@@ -92,7 +94,7 @@ def load_fact_backlog(run: Run, source: Deliveries, feed_name: str, upto: str,
     feed = FEEDS[feed_name]
     table = run.layers().processed(feed.name)
     delivered = _only(source.up_to(feed_name, upto), dates)
-    refused = refused_deliveries(source, feed_name, upto)
+    refused = refused_deliveries(source, feed_name, upto, dates)
     if refused:
         delivered = delivered.filter(~F.col("file_date").isin(refused))
     upsert(run.spark, table, fact_rows(run, feed, delivered), feed.keys, run.lake.staging,
@@ -147,6 +149,11 @@ def refresh_mart(run: Run, source: Deliveries, file_date: str, backlog: bool = F
     spark = run.spark
     lake = run.layers()
     results = spark.table(lake.processed("results"))
+    if not backlog or dates is not None:
+        # Only the race blocks these deliveries touch are read, so a daily
+        # delivery does not scan the whole results table.
+        touched = delivered_blocks(source, [file_date] if not backlog else dates)
+        results = in_partitions(results, RACE_BLOCK, touched)
     if backlog:
         # Every race version with the deliveries it was current in, and the
         # dimensions as delivered up to the backlog's last delivery.
@@ -172,16 +179,28 @@ def refresh_mart(run: Run, source: Deliveries, file_date: str, backlog: bool = F
     return table
 
 
+def delivered_blocks(source: Deliveries, dates: list[str]) -> list:
+    """Race blocks holding the results of some deliveries (read from those
+    deliveries only; one value per block comes to the driver)."""
+    rows = source.raw("results").filter(F.col("file_date").isin(list(dates)))
+    return touched_partitions(with_race_block(rows.select(F.col("raceId").alias("race_id"))),
+                              RACE_BLOCK)
+
+
 def refresh_standings(run: Run, file_date: str, backlog: bool = False,
-                      dates: list[str] | None = None) -> list[str]:
+                      dates: list[str] | None = None, source: Deliveries | None = None) -> list[str]:
     """Recompute the standings of every season the delivery touches, from the whole mart."""
     spark = run.spark
     lake = run.layers()
     mart = spark.table(lake.presentation("race_results"))
+    recent = mart
+    if source is not None and (not backlog or dates is not None):
+        recent = in_partitions(mart, RACE_BLOCK,
+                                delivered_blocks(source, [file_date] if not backlog else dates))
     if backlog:
-        delivered = _only(mart.filter(F.col("file_date") <= F.lit(file_date)), dates)
+        delivered = _only(recent.filter(F.col("file_date") <= F.lit(file_date)), dates)
     else:
-        delivered = mart.filter(F.col("file_date") == F.lit(file_date))
+        delivered = recent.filter(F.col("file_date") == F.lit(file_date))
     seasons = delivered.select("race_year").distinct()
     season_rows = mart.join(seasons, "race_year", "left_semi")
     drivers = marts.driver_standings(season_rows, by_team=False)

@@ -89,6 +89,26 @@ class LandedFeeds(Deliveries):
     def folder(self, feed: str, file_date: str) -> str:
         return f"{self.root}/{feed}/file_date={file_date}"
 
+    def dates(self, feeds=DATED_FEEDS) -> list[str]:
+        """Delivery dates, from the delivery folder names alone (no file is read)."""
+        cache = self.__dict__.setdefault("_dates", {})
+        key = tuple(feeds)
+        if key not in cache:
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+            found = set()
+            for feed in feeds:
+                base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{feed}")
+                fs = base.getFileSystem(conf)
+                if not fs.exists(base):
+                    continue
+                for status in fs.listStatus(base):
+                    name = status.getPath().getName()
+                    if status.isDirectory() and name.startswith("file_date="):
+                        found.add(name.split("=", 1)[1])
+            cache[key] = sorted(found)
+        return list(cache[key])
+
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)

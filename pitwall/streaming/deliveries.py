@@ -110,7 +110,7 @@ def stream_season_standings(run: Run, source: LandedFeeds, checkpoint: str) -> s
                FEEDS["results"].keys, run.lake.staging, FEEDS["results"].partition_by,
                sequence="file_date")
         inc.refresh_mart(run, source, dates[-1], backlog=True, dates=dates)
-        inc.refresh_standings(run, dates[-1], backlog=True, dates=dates)
+        inc.refresh_standings(run, dates[-1], backlog=True, dates=dates, source=source)
 
     _drain(delivery_stream(run, source, "results"), checkpoint, apply_batch)
     return run.lake.presentation("driver_standings")
