@@ -201,8 +201,18 @@ def refresh_standings(run: Run, file_date: str, backlog: bool = False,
         delivered = _only(recent.filter(F.col("file_date") <= F.lit(file_date)), dates)
     else:
         delivered = recent.filter(F.col("file_date") == F.lit(file_date))
-    seasons = delivered.select("race_year").distinct()
-    season_rows = mart.join(seasons, "race_year", "left_semi")
+    # Seasons a delivery touches: a handful of values.
+    seasons = sorted(r[0] for r in delivered.select("race_year").distinct().collect())
+    scope = mart
+    if source is not None:
+        # Race blocks of every race any delivered version places in those
+        # seasons: only those mart partitions are read.
+        season_races = (source.up_to("races", file_date)
+                        .filter(F.col("year").isin(seasons))
+                        .select(F.col("raceId").alias("race_id")))
+        scope = in_partitions(mart, RACE_BLOCK,
+                              touched_partitions(with_race_block(season_races), RACE_BLOCK))
+    season_rows = scope.filter(F.col("race_year").isin(seasons))
     drivers = marts.driver_standings(season_rows, by_team=False)
     teams = marts.constructor_standings(season_rows)
     out = []
