@@ -84,11 +84,13 @@ class VersionedTable:
         return self._with_validity(self.spark.read.parquet(entry.current_path))
 
     def _closed_rows(self) -> DataFrame:
+        """Superseded row states of committed versions only."""
         path = self._history_path()
         if not self._exists(path):
             return self._with_validity(self._empty().withColumn("valid_from", F.lit(None))
                                        .withColumn("valid_to", F.lit(None)))
-        return self._with_validity(self.spark.read.parquet(path))
+        rows = self.spark.read.option("recursiveFileLookup", "true").parquet(path)
+        return self._with_validity(rows).filter(F.col("valid_to") <= F.lit(self.latest_version()))
 
     def history(self) -> DataFrame:
         """Every retained row state with ``valid_from`` and ``valid_to``."""
@@ -184,21 +186,28 @@ class VersionedTable:
                            F.when(F.col("_in_old"), F.col("_old_from")).otherwise(v)
                            .alias("valid_from"),
                            F.lit(None).cast("long").alias("valid_to")))
-        closed.write.mode("append").parquet(self._history_path())
+        # Rows this version supersedes go to a folder of their own, replaced
+        # whole if a failed attempt at this version left one behind.
+        history = self._history_path()
+        if not self._exists(history):
+            self._made.append(history)
+        closed.write.mode("overwrite").parquet(f"{history}/v{version:09d}")
         path = self._write_current(current, version)
-        # Earlier versions are read from the history folder plus the latest
-        # current rows, so the previous current folder is no longer needed.
-        self._remove(log[-1].current_path)
         counts = diff.agg(F.count_if(F.col("_in_new")).alias("after"),
                           F.count_if(F.col("_in_new") & ~F.col("_in_old")).alias("opened"),
                           F.count_if(F.col("_in_old") & ~F.col("_in_new")).alias("closed")).first()
         if operation == "UPDATE" and updated is None:
             updated = counts.opened
+        # The changes log entry is the commit: until it is written, readers
+        # see the previous version and ignore this version's folders.
         self._append_change(version, changed_at, operation,
                             counts.opened if inserted is None else inserted,
                             0 if updated is None else updated,
                             counts.closed if deleted is None else deleted,
                             counts.after, path)
+        # Earlier versions are read from the history folder plus the latest
+        # current rows, so the previous current folder is no longer needed.
+        self._remove(log[-1].current_path)
         self._remove(staged)
         return version
 

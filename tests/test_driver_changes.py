@@ -170,3 +170,28 @@ def test_restore_by_time(spark, small_dir):
     first_merge = table.summary().collect()[1]
     table.restore_at(first_merge.changed_at, datetime.now(timezone.utc))
     assert rows_of_spark(table.current()) == rows_of_spark(table.as_of_version(1))
+
+
+def test_a_commit_that_dies_before_its_log_entry_leaves_no_trace(spark, small_dir):
+    from datetime import datetime, timezone
+    table = dc.merged_driver_table(spark, small_dir)
+    latest = table.latest_version()
+    before = rows_of_spark(table.current())
+    history_before = rows_of_spark(table.history())
+    real = table._append_change
+
+    def lost(*args, **kwargs):
+        raise RuntimeError("driver lost before the version was recorded")
+
+    table._append_change = lost
+    with pytest.raises(RuntimeError):
+        table.delete(F.col("driverId").isNull(), datetime.now(timezone.utc))
+    table._append_change = real
+    assert table.latest_version() == latest
+    assert rows_of_spark(table.current()) == before
+    assert rows_of_spark(table.history()) == history_before
+    v = table.delete(F.col("driverId").isNull(), datetime.now(timezone.utc))
+    assert v == latest + 1
+    history = table.history().collect()
+    closed_now = [r for r in history if r.valid_to == v]
+    assert len(closed_now) == sum(1 for r in before if r[0] is None)
