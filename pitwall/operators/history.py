@@ -17,8 +17,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CHANGES_SCHEMA = ("version bigint, changed_at timestamp, operation string, rows_inserted bigint, "
-                  "rows_updated bigint, rows_deleted bigint, rows_after bigint, current_path string")
+CHANGES_SCHEMA = ("version bigint, changed_at timestamp, operation string, "
+                  "rows_inserted bigint, rows_updated bigint, rows_deleted bigint, "
+                  "rows_after bigint, current_path string")
 PURGES_SCHEMA = "purged_at timestamp, oldest_readable bigint, history_path string"
 DEFAULT_RETENTION_HOURS = 168
 

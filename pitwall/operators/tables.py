@@ -79,7 +79,8 @@ def create_table_as(df: DataFrame, table: str) -> None:
         spark.catalog.dropTempView(view)
 
 
-def append_table(df: DataFrame, table: str, partition_by: Sequence[str] | str | None = None) -> None:
+def append_table(df: DataFrame, table: str,
+                 partition_by: Sequence[str] | str | None = None) -> None:
     """Append rows; create the table on first use. A rerun appends again."""
     spark = df.sparkSession
     if isinstance(partition_by, str):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.plans.context import Run
 from pitwall.plans.processed import full_processed
 
+
 def season_races(spark: SparkSession, tables_dir: str, season: int) -> DataFrame:
     run = Run.start(spark)
     races = full_processed(spark, tables_dir, "races", run.data_source, run.load_time)

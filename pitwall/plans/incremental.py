@@ -188,7 +188,8 @@ def delivered_blocks(source: Deliveries, dates: list[str]) -> list:
 
 
 def refresh_standings(run: Run, file_date: str, backlog: bool = False,
-                      dates: list[str] | None = None, source: Deliveries | None = None) -> list[str]:
+                      dates: list[str] | None = None,
+                      source: Deliveries | None = None) -> list[str]:
     """Recompute the standings of every season the delivery touches, from the whole mart."""
     spark = run.spark
     lake = run.layers()

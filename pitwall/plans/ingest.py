@@ -21,8 +21,9 @@ from pitwall.plans.processed import race_row_order
 from pitwall.sources.deliveries import LandedFeeds
 from pitwall.sources.feeds import FEEDS, LOAD_ORDER, read_delivered
 
-# Columns each processed table shows, in order (partition columns last in storage).
+
 def processed_columns(name: str, dated: bool) -> list[str]:
+    """Columns a processed table shows, in order (storage puts partition columns last)."""
     cols = [*FEEDS[name].target_columns, "data_source", "ingestion_date"]
     if dated or FEEDS[name].dimension:
         cols.append("file_date")
