@@ -1,4 +1,7 @@
-"""Operators and column functions on small rows built here, odd ones included."""
+"""Operators and column functions on small rows built here, odd ones included.
+
+All names, ids and values below are made up for the test.
+"""
 
 from datetime import datetime
 
