@@ -1,6 +1,6 @@
 """Small hand-built feeds with known standings, scores and dominance figures.
 
-The tables are made up for the test: two teams, five drivers (one with no
+The tables are made up for the test: two teams, six drivers (one with no
 surname), three races in two seasons, delivered in three batches, with a
 duplicate race-and-driver key, an unclassified result and a team change.
 """
@@ -70,10 +70,6 @@ def feeds(spark, tmp_path_factory):
     return root
 
 
-def by_key(df, *cols):
-    return {tuple(r[c] for c in cols[:-1]): r[cols[-1]] for r in df.collect()}
-
-
 def test_full_load_driver_standings_keep_team_grain(spark, feeds):
     df = full_load.driver_standings(spark, feeds).filter("race_year = 2020")
     rows = {(r.driver_id, r.team): (r.points, r.wins, r.driver_ranking) for r in df.collect()}
