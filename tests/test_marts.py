@@ -54,3 +54,25 @@ def test_reset_empties_both_layers(spark, small_dir):
     from pitwall.plans import catalog
     rows = {r.layer: r.tables for r in catalog.reset_layers(spark, small_dir).collect()}
     assert rows == {"processed": 0, "presentation": 0}
+
+
+def test_season_views_read_the_mart_when_queried(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from pitwall.operators.tables import append_table
+    from pitwall.plans import catalog
+    from pitwall.plans.context import Run
+    run = Run.start(spark)
+    mart = run.lake.presentation("race_results")
+    full_load.race_results(spark, small_dir, run)
+    season = spark.table(mart).agg(F.max("race_year")).first()[0]
+    views = catalog.publish_season_views(spark, mart, season,
+                                         run.lake.presentation("season_view"),
+                                         name=f"{run.lake.prefix}season_view")
+    before = spark.table(mart).filter(F.col("race_year") == season).count()
+    assert before > 0
+    assert all(spark.table(v).count() == before for v in views.values())
+    # Rows added to the mart after the views were made show through all three.
+    extra = full_load.mart_frame(spark, small_dir, run).filter(F.col("race_year") == season)
+    append_table(extra, mart)
+    assert all(spark.table(v).count() == 2 * before for v in views.values())
