@@ -65,15 +65,18 @@ def upsert(spark: SparkSession, table: str, source: DataFrame, keys: Sequence[st
         overwrite_table(source, table, partition_by)
         return
     target = spark.table(table)
-    src = cast_to(source, target)
-    scope = _touched_scope(target, src, partition_by)
-    combined = (scope.withColumn("_from_source", F.lit(0))
-                .unionByName(src.withColumn("_from_source", F.lit(1))))
     order = [F.col("_from_source").desc()]
     if sequence:
         order.insert(0, F.col(sequence).desc())
-    merged = keep_one_per_key(combined, keys, order).drop("_from_source")
     with Staging(spark, staging_root) as staging:
+        # The source is read once: finding its partitions and merging both use
+        # the staged copy instead of parsing the delivery twice.
+        src = staging.stage(cast_to(source, target), "source") if partition_by \
+            else cast_to(source, target)
+        scope = _touched_scope(target, src, partition_by)
+        combined = (scope.withColumn("_from_source", F.lit(0))
+                    .unionByName(src.withColumn("_from_source", F.lit(1))))
+        merged = keep_one_per_key(combined, keys, order).drop("_from_source")
         staged = staging.stage(merged, "upsert")
         if partition_by:
             replace_partitions(staged, table, partition_by)
