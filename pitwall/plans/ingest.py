@@ -22,10 +22,10 @@ from pitwall.sources.deliveries import LandedFeeds
 from pitwall.sources.feeds import FEEDS, LOAD_ORDER, read_delivered
 
 
-def processed_columns(name: str, dated: bool) -> list[str]:
+def processed_columns(name: str, with_file_date: bool) -> list[str]:
     """Columns a processed table shows, in order (storage puts partition columns last)."""
     cols = [*FEEDS[name].target_columns, "data_source", "ingestion_date"]
-    if dated or FEEDS[name].dimension:
+    if with_file_date:
         cols.append("file_date")
     return cols
 
@@ -72,11 +72,13 @@ def ingest_full(run: Run, folder: str, name: str, file_date: str | None = None)
     if name == "races":
         delivered = latest_per_key(delivered.withColumn("file_date", F.lit("")), ["raceId"],
                                    tiebreak=race_row_order()).drop("file_date")
+    # A dimension is stamped with the delivery it came with, when one is given.
+    dated = feed.dimension and file_date is not None
     rows = shape(feed, delivered, run.data_source, run.load_time,
-                 file_date=file_date if feed.dimension else None)
+                 file_date=file_date if dated else None)
     table = run.layers().processed(name)
     overwrite_table(rows, table, feed.partition_by if name == "races" else None)
-    return run.spark.table(table).select(*processed_columns(name, False))
+    return run.spark.table(table).select(*processed_columns(name, dated))
 
 
 def ingest_incremental(run: Run, source: LandedFeeds, name: str, file_date: str) -> DataFrame:
