@@ -12,13 +12,13 @@ words, not one by one: single rows would outweigh the text several times over.
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
-from pitwall.llm.batches import text_slices
-from pitwall.llm.tokens import SPLIT_PATTERN, load_encoding, read_ranks
+from pitwall.llm.batches import text_slices, texts
+from pitwall.llm.tokens import load_encoding, read_ranks, split_words
 
-#: Text whose words are coded together. Larger shares send a common word less often.
-SHARE_BYTES = 32 << 20
+#: Text whose words are coded together. Larger shares send a common word less often
+#: but take more memory.
+SHARE_BYTES = 8 << 20
 #: Parts words of a packet; no byte of UTF-8 has this value.
 _BETWEEN = b"\xff"
 
@@ -47,6 +48,12 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
+def _inverse(order: np.ndarray) -> np.ndarray:
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return place
+
+
 def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions of the runs that begin at ``starts``, one after the other."""
     ends = np.cumsum(lengths)
@@ -69,26 +76,26 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     arrow_ids = pa.list_(to_arrow_type(id_type))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(SPLIT_PATTERN).findall
         share = TaskContext.get().partitionId() << 32
         for part in text_slices(batches, text_col, SHARE_BYTES):
             code: dict[str, int] = defaultdict(lambda: len(code))
             coded = []
-            for text in part.column(text_col):
-                words = find(text.as_py() or "")
+            for text in texts(part.column(text_col)):
+                words = split_words(text)
                 coded.append(np.fromiter(map(code.__getitem__, words), np.uint32, len(words)))
             words = [w.encode() for w in code]
             group = np.fromiter((xxhash.xxh3_64_intdigest(w) % groups for w in words), np.int64, len(words))
-            # Words are renumbered in the order in which their ids come back.
             order = np.argsort(group, kind="stable")
-            number = np.empty(len(order), np.uint32)
-            number[order] = np.arange(len(order))
             for some in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else []:
                 g = int(group[some[0]])
                 yield packet(g, share, g, None, b"", zstandard.compress(_BETWEEN.join([words[i] for i in some]), 3))
+            # Common words get small numbers, which compress well. In front of the texts
+            # stands where each number's ids lie in the order in which they come back.
             flat = np.concatenate(coded)
-            yield packet(share, share, groups, part.column(id_col).to_pylist(),
-                         _packed(np.array([len(c) for c in coded])), _packed(number[flat] if len(flat) else flat))
+            common = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
+            number = _inverse(common)
+            data = _packed(np.concatenate([_inverse(order)[common], number[flat]]))
+            yield packet(share, share, groups, part.column(id_col).to_pylist(), _packed(np.array([len(c) for c in coded])), data)
             share += 1
 
     def packet(place: int, share: int, group: int, ids: list | None, sizes: bytes, data: bytes) -> pa.RecordBatch:
@@ -128,8 +135,9 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
                 sizes, ids = [], []
 
     def documents(row: dict, sizes: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-        starts = np.cumsum(sizes) - sizes
-        words = _unpacked(row["data"])
+        data = _unpacked(row["data"])
+        place, words = data[:len(sizes)], data[len(sizes):]
+        starts, sizes = (np.cumsum(sizes) - sizes)[place], sizes[place]
         ends = np.cumsum(_unpacked(row["sizes"]), dtype=np.int64)
         step = 500
         for first in range(0, len(ends), step):
@@ -153,23 +161,39 @@ def _token_bytes(ranks_path: str) -> dict[int, bytes]:
     return {i: token for token, i in read_ranks(ranks_path).items()}
 
 
+def decode(ids: list[int], ranks_path: str) -> bytes:
+    """The bytes that token ids stand for, by lookup in the table of tokens, whose size
+    the vocabulary fixes."""
+    return b"".join(map(_token_bytes(ranks_path).__getitem__, ids))
+
+
 def decoded(ids: Column | str, ranks_path: str) -> Column:
-    """The bytes that a column of token ids stands for, by lookup in the table of
-    tokens, whose size the vocabulary fixes. Null ids are no bytes."""
+    """The bytes that a column of token ids stands for. Null ids are no bytes."""
     def run(column: pa.Array) -> pa.Array:
-        table = _token_bytes(ranks_path)
-        return pa.array([b"".join(map(table.__getitem__, row.values.to_pylist())) if row.is_valid else b"" for row in column],
-                        pa.binary())
+        return pa.array([decode(row.as_py() or [], ranks_path) for row in column], pa.binary())
 
     return F.arrow_udf(run, BinaryType())(ids)
 
 
+def digests(ids: Column | str, ranks_path: str) -> Column:
+    """SHA-256 digests of a column of token ids, written as decimal numbers with spaces
+    between them, and of the bytes that they decode to."""
+    def run(column: pa.Array) -> pa.Array:
+        numbers = {i: str(i) for i in _token_bytes(ranks_path)}
+        rows = [row.values.to_pylist() if row.is_valid else [] for row in column]
+        return pa.StructArray.from_arrays(
+            [pa.array([hashlib.sha256(" ".join(map(numbers.__getitem__, row)).encode()).hexdigest() for row in rows], pa.string()),
+             pa.array([hashlib.sha256(decode(row, ranks_path)).hexdigest() for row in rows], pa.string())],
+            names=["ids_sha256", "decoded_sha256"])
+
+    return F.arrow_udf(run, "ids_sha256 string, decoded_sha256 string")(ids)
+
+
 def encoding_digests(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of what they decode to. The
     vocabulary is ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR unless given."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return encode_documents(docs, path).select(
-        "doc_id", F.size("input_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("input_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded("input_ids", path), 256).alias("decoded_sha256"))
+    return (encode_documents(docs, path)
+            .select("doc_id", F.size("input_ids").cast("bigint").alias("n_tokens"), digests("input_ids", path).alias("found"))
+            .select("doc_id", "n_tokens", "found.*"))

@@ -5,13 +5,42 @@ from __future__ import annotations
 import base64
 import functools
 import json
+import re
+import unicodedata
 
+import regex
 import tiktoken
 
 #: The pattern that splits a text before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Unicode white space as a character class. ``\\s`` takes in other control characters.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Below this code point lie the Latin scripts, for which Python's own, faster
+#: patterns can list all letters.
+_LATIN_END = 0x250
+
+
+def _split_pattern(letters: str, numbers: str) -> str:
+    return (rf"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{_SPACE}{letters}{numbers}]+"
+            rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+
+
+def _latin(category: str) -> str:
+    return "".join(chr(c) for c in range(_LATIN_END) if unicodedata.category(chr(c))[0] == category)
+
+
+_FIND_ANY = regex.compile(_split_pattern(r"\p{L}", r"\p{N}")).findall
+_FIND_LATIN = re.compile(_split_pattern(_latin("L"), _latin("N"))).findall
+_NOT_LATIN = re.compile(f"[^\\x00-{chr(_LATIN_END - 1)}]").search
+
+
+def split_words(text: str) -> list[str]:
+    """All matches of the split pattern, which together are the text."""
+    return _FIND_ANY(text) if _NOT_LATIN(text) else _FIND_LATIN(text)
+
+
 def _printable_bytes() -> dict[str, int]:
     """Which byte every character of a JSON vocabulary stands for: printable Latin-1
     characters stand for themselves, the other bytes for characters from 256 on."""
