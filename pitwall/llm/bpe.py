@@ -69,14 +69,17 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     columns = docs.select(id_col, text_col)
     id_type = columns.schema[id_col].dataType
-    packets = StructType([StructField("place", LongType()), StructField("share", LongType()),
+    # Packets that belong together share a meeting: those of one group of words, then
+    # those of one share of documents. Shares are numbered from the groups on.
+    packets = StructType([StructField("meeting", LongType()), StructField("share", LongType()),
                           StructField("word_group", IntegerType()), StructField("ids", ArrayType(id_type)),
                           StructField("sizes", BinaryType()), StructField("data", BinaryType())])
     result = StructType([StructField(id_col, id_type), StructField("input_ids", ArrayType(IntegerType()))])
     arrow_ids = pa.list_(to_arrow_type(id_type))
+    empty = pa.schema([(id_col, arrow_ids.value_type), ("input_ids", pa.list_(pa.int32()))]).empty_table()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = TaskContext.get().partitionId() << 32
+        share = groups + (TaskContext.get().partitionId() << 32)
         for part in text_slices(batches, text_col, SHARE_BYTES):
             code: dict[str, int] = defaultdict(lambda: len(code))
             coded = []
@@ -98,41 +101,36 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
             yield packet(share, share, groups, part.column(id_col).to_pylist(), _packed(np.array([len(c) for c in coded])), data)
             share += 1
 
-    def packet(place: int, share: int, group: int, ids: list | None, sizes: bytes, data: bytes) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([place], pa.int64()), pa.array([share], pa.int64()), pa.array([group], pa.int32()),
+    def packet(meeting: int, share: int, group: int, ids: list | None, sizes: bytes, data: bytes) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([meeting], pa.int64()), pa.array([share], pa.int64()), pa.array([group], pa.int32()),
                                 pa.array([ids], arrow_ids), pa.array([sizes], pa.binary()), pa.array([data], pa.binary())],
                                names=packets.names)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load_encoding(ranks_path)._encode_single_piece
         known, current = {}, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["word_group"] == groups:
-                    yield packet(*row.values())
-                    continue
-                if row["word_group"] != current:
-                    known, current = {}, row["word_group"]
-                found = []
-                for word in zstandard.decompress(row["data"]).split(_BETWEEN):
-                    ids = known.get(word)
-                    if ids is None:
-                        ids = known[word] = encode(word)
-                    found.append(ids)
-                yield packet(row["place"], row["share"], current, None, _packed(np.array([len(x) for x in found])),
-                             _packed(np.array([i for x in found for i in x])))
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes, ids = [], []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["word_group"] < groups:
-                    sizes.append(_unpacked(row["sizes"]))
-                    ids.append(_unpacked(row["data"]))
-                    continue
-                yield from documents(row, np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64),
-                                     np.concatenate([np.zeros(0, np.uint32), *ids]))
-                sizes, ids = [], []
+        for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            if row["word_group"] == groups:
+                continue
+            if row["word_group"] != current:
+                known, current = {}, row["word_group"]
+            found = []
+            for word in zstandard.decompress(row["data"]).split(_BETWEEN):
+                ids = known.get(word)
+                if ids is None:
+                    ids = known[word] = encode(word)
+                found.append(ids)
+            yield packet(row["share"], row["share"], current, None, _packed(np.array([len(x) for x in found])),
+                         _packed(np.array([i for x in found for i in x])))
+
+    def assemble(share: pa.Table, words: pa.Table) -> pa.Table:
+        row = share.slice(0, 1).to_pylist()
+        if not row or row[0]["word_group"] < groups:
+            return empty
+        words = words.sort_by("word_group")
+        sizes, ids = ([_unpacked(x.as_py()) for x in words.column(name)] for name in ("sizes", "data"))
+        return pa.Table.from_batches(documents(row[0], np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64),
+                                               np.concatenate([np.zeros(0, np.uint32), *ids])), empty.schema)
 
     def documents(row: dict, sizes: np.ndarray, ids: np.ndarray) -> Iterator[pa.RecordBatch]:
         data = _unpacked(row["data"])
@@ -150,10 +148,10 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
             yield pa.record_batch([pa.array(row["ids"][first:first + step], arrow_ids.value_type), lists],
                                   names=[id_col, "input_ids"])
 
-    # The packet with a share's documents sorts behind those with its words.
-    return (columns.mapInArrow(split, packets)
-            .repartition(groups, "place").sortWithinPartitions("word_group").mapInArrow(merge, packets)
-            .repartition(groups, "share").sortWithinPartitions("share", "word_group").mapInArrow(assemble, result))
+    # Both sides read the same shuffle, so the documents' packets move only once.
+    met = columns.mapInArrow(split, packets).repartition(groups, "meeting")
+    ids = met.sortWithinPartitions("word_group").mapInArrow(merge, packets)
+    return met.groupBy("meeting").cogroup(ids.groupBy("meeting")).applyInArrow(assemble, result)
 
 
 @functools.lru_cache(maxsize=2)
@@ -180,11 +178,12 @@ def digests(ids: Column | str, ranks_path: str) -> Column:
     between them, and of the bytes that they decode to."""
     def run(column: pa.Array) -> pa.Array:
         numbers = {i: str(i) for i in _token_bytes(ranks_path)}
-        rows = [row.values.to_pylist() if row.is_valid else [] for row in column]
-        return pa.StructArray.from_arrays(
-            [pa.array([hashlib.sha256(" ".join(map(numbers.__getitem__, row)).encode()).hexdigest() for row in rows], pa.string()),
-             pa.array([hashlib.sha256(decode(row, ranks_path)).hexdigest() for row in rows], pa.string())],
-            names=["ids_sha256", "decoded_sha256"])
+        found = []
+        for row in column:
+            tokens = row.as_py() or []
+            found.append({"ids_sha256": hashlib.sha256(" ".join(map(numbers.__getitem__, tokens)).encode()).hexdigest(),
+                          "decoded_sha256": hashlib.sha256(decode(tokens, ranks_path)).hexdigest()})
+        return pa.array(found, pa.struct({"ids_sha256": pa.string(), "decoded_sha256": pa.string()}))
 
     return F.arrow_udf(run, "ids_sha256 string, decoded_sha256 string")(ids)
 
