@@ -116,6 +116,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return prints.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 
+def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The row with the smallest id of every near-duplicate group, with all its columns."""
+    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
+    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id"))
+    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table, fingerprints in hexadecimal."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

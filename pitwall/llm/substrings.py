@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pitwall.llm.batches import cut_lineage, text_slices, utf8_buffer
 from pitwall.llm.suffix_sort import sort_suffixes
@@ -245,10 +246,18 @@ def kept_bytes(text: str | None, spans: list[dict] | None) -> tuple[bytes, int,
     return kept, len(data) - len(kept), runs
 
 
-def _with_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    spans = repeated_spans(docs, id_col, text_col)
-    named = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    return named.join(spans, "id", "left")
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All rows with the repeated bytes cut out of their text. Where a cut splits a
+    character, the rest of it goes too. Rows without an id keep their text, and a text
+    that only repeats earlier ones becomes empty."""
+    def run(column: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([kept_bytes(t.as_py(), s.as_py())[0].decode("utf-8", "ignore") if s.is_valid else t.as_py()
+                         for t, s in zip(column, spans, strict=True)], pa.string())
+
+    spans = repeated_spans(docs, id_col, text_col).select(F.col("id").alias("repeating_id"), F.col("spans").alias("repeating_spans"))
+    joined = docs.join(spans, docs[id_col].cast("bigint") == spans["repeating_id"], "left")
+    kept = F.arrow_udf(run, StringType())(docs[text_col], spans["repeating_spans"]).alias(text_col)
+    return joined.select(*[kept if c == text_col else docs[c] for c in docs.columns])
 
 
 def repetition_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,5 +271,6 @@ def repetition_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return _with_spans(docs, "doc_id", "text").mapInArrow(
+    named = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    return named.join(repeated_spans(docs), "id", "left").mapInArrow(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
