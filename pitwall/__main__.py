@@ -6,12 +6,14 @@
 
 ``ROOT`` is the lakehouse root, ``FULL_FEEDS`` holds one undated folder per
 feed, ``DATED`` holds ``<feed>/file_date=<D>/`` delivery folders. Each command
-prints the row counts (or the load log) it leaves behind.
+prints the row counts (or the load log) it leaves behind. If any delivery stored so far
+was refused, it is listed and the exit code is 1.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 
 from pitwall.layout import Lakehouse
 from pitwall.plans import full_load, refresh
@@ -47,6 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     else:
         result = refresh.catch_up(run, source)
     result.show(200, truncate=False)
+    refused = refresh.refusals(run)
+    if args.command != "full-refresh" and not refused.isEmpty():
+        print("Refused deliveries (one key with differing rows; details in refused_deliveries):")
+        refused.show(200, truncate=False)
+        sys.exit(1)
 
 
 if __name__ == "__main__":

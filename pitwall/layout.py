@@ -65,15 +65,44 @@ class Lakehouse:
     def reset(self, spark: SparkSession, layers=("processed", "presentation")) -> None:
         """Empty layers before a fresh reload.
 
-        Every table of each layer is dropped (a managed table takes its data
-        with it; an external table leaves its files), and the layer database
-        stays, or is created, at its location. The layer folder itself is
-        never deleted.
+        Every table and view of each layer is dropped, and the layer database
+        stays, or is created, at its location. A managed table takes its data with
+        it. A table that an earlier application stored is emptied first, as dropping
+        it leaves its files. External tables that lie elsewhere keep their rows. The
+        layer folder itself is never deleted.
         """
         self.create(spark, layers)
         for layer in layers:
-            for table in self.tables(spark, layer):
-                spark.sql(f"DROP TABLE IF EXISTS {self.table(layer, table)}")
+            for name in self.tables(spark, layer):
+                table = self.table(layer, name)
+                kind = spark.catalog.getTable(table).tableType
+                if kind == "EXTERNAL" and name in self.stored_tables(spark, layer):
+                    nothing = spark.createDataFrame([], spark.table(table).schema)
+                    nothing.write.insertInto(table, overwrite=True)
+                spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {table}")
+
+    def stored_tables(self, spark: SparkSession, layer: str) -> list[str]:
+        """Names of the tables whose files lie under a layer's location."""
+        jvm = spark.sparkContext._jvm
+        base = jvm.org.apache.hadoop.fs.Path(self.location(layer))
+        fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(base):
+            return []
+        visible = lambda path: [s for s in fs.listStatus(path) if not s.getPath().getName().startswith(("_", "."))]
+        return sorted(s.getPath().getName() for s in visible(base) if s.isDirectory() and visible(s.getPath()))
+
+    def register_stored(self, spark: SparkSession, layers=("processed", "presentation")) -> None:
+        """Make tables that an earlier application stored known to this one's catalog,
+        with their schema and partitions. Tables it knows already stay as they are."""
+        self.create(spark, layers)
+        for layer in layers:
+            for name in self.stored_tables(spark, layer):
+                table = self.table(layer, name)
+                if spark.catalog.tableExists(table):
+                    continue
+                spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{self.location(layer)}/{name}'")
+                if any(c.isPartition for c in spark.catalog.listColumns(table)):
+                    spark.catalog.recoverPartitions(table)
 
     def tables(self, spark: SparkSession, layer: str) -> list[str]:
         return sorted(t.name for t in spark.catalog.listTables(self.database(layer))

@@ -18,6 +18,7 @@ from pitwall.functions.columns import holds
 from pitwall.operators.dedupe import keep_one_per_key
 from pitwall.operators.tables import (
     Staging,
+    append_table,
     cast_to,
     drop_partitions,
     overwrite_table,
@@ -49,7 +50,8 @@ def _touched_scope(target: DataFrame, source: DataFrame, partition_by: str | Non
 
 def upsert(spark: SparkSession, table: str, source: DataFrame, keys: Sequence[str],
            staging_root: str, partition_by: str | None = None,
-           sequence: str | None = None) -> None:
+           sequence: str | None = None, tiebreak: Sequence[Column] = (),
+           gone: DataFrame | None = None) -> None:
     """Keyed upsert: create the table if absent; else matched rows take the
     source values, unmatched source rows are inserted, other rows stay.
 
@@ -57,29 +59,39 @@ def upsert(spark: SparkSession, table: str, source: DataFrame, keys: Sequence[st
     the partition column must be decided by the key (part of it, or derived
     from it), so that every match lies in a partition the source touches. With
     ``sequence`` (a delivery date), a target row newer than the source row is
-    kept, so replaying an old delivery never undoes a later one. Null keys
-    never match, so such rows are always inserted.
+    kept, so replaying an old delivery never undoes a later one. Rows of one
+    delivery are decided by ``tiebreak``, then for the source, so a delivery
+    gives the same table whether it is applied whole or in parts. ``gone`` holds
+    keys (with their ``sequence``) whose rows are to be removed. Null keys never
+    match, so such rows are always inserted.
     """
     keys = list(keys)
     if not spark.catalog.tableExists(table):
         overwrite_table(source, table, partition_by)
         return
     target = spark.table(table)
-    order = [F.col("_from_source").desc()]
-    if sequence:
-        order.insert(0, F.col(sequence).desc())
+    order = [*([F.col(sequence).desc()] if sequence else []), *tiebreak,
+             F.col("_from_source").desc()]
+    source = source.withColumn("_gone", F.lit(False))
+    if gone is not None:
+        source = source.unionByName(gone.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
     with Staging(spark, staging_root) as staging:
         # The source is read once: finding its partitions and merging both use
         # the staged copy instead of parsing the delivery twice.
-        src = staging.stage(cast_to(source, target), "source") if partition_by \
-            else cast_to(source, target)
+        src = cast_to(source, target.withColumn("_gone", F.lit(False)))
+        if partition_by:
+            src = staging.stage(src, "source")
         scope = _touched_scope(target, src, partition_by)
-        combined = (scope.withColumn("_from_source", F.lit(0))
+        combined = (scope.withColumn("_gone", F.lit(False)).withColumn("_from_source", F.lit(0))
                     .unionByName(src.withColumn("_from_source", F.lit(1))))
-        merged = keep_one_per_key(combined, keys, order).drop("_from_source")
-        staged = staging.stage(merged, "upsert")
+        merged = keep_one_per_key(combined, keys, order).filter(~F.col("_gone"))
+        staged = staging.stage(merged.drop("_from_source", "_gone"), "upsert")
         if partition_by:
             replace_partitions(staged, table, partition_by)
+            if gone is not None:
+                left = set(touched_partitions(staged, partition_by))
+                emptied = [v for v in touched_partitions(gone, partition_by) if v not in left]
+                drop_partitions(spark, table, partition_by, emptied)
         else:
             staged.write.insertInto(table, overwrite=True)
 
@@ -95,8 +107,7 @@ def insert_missing(spark: SparkSession, table: str, source: DataFrame,
     target = spark.table(table)
     src = cast_to(source, target)
     existing = _touched_scope(target, src, partition_by).select(*keys)
-    missing = src.join(existing, list(keys), "left_anti").select(*target.columns)
-    missing.write.insertInto(table)
+    append_table(src.join(existing, list(keys), "left_anti"), table, partition_by)
 
 
 def update_where(spark: SparkSession, table: str, predicate: Column,
@@ -162,6 +173,13 @@ def merge_with_audit(target: DataFrame, source: DataFrame, key: str,
     match. ``source`` must hold at most one row per non-null key.
     """
     stamp = F.lit(run_time).cast("timestamp")
+    # Rows without a key go round the join, where they would all meet in one task.
+    unkeyed = F.col(key).isNull()
+    added = source.filter(unkeyed).select(*[
+        (stamp if name == created_col else F.lit(None) if name == updated_col or name not in source.columns
+         else F.col(name)).cast(target.schema[name].dataType).alias(name) for name in target.columns])
+    apart = target.filter(unkeyed).unionByName(added)
+    target, source = target.filter(~unkeyed), source.filter(~unkeyed)
     s = source.withColumn("_in_source", F.lit(True)).alias("s")
     joined = target.withColumn("_in_target", F.lit(True)).alias("t").join(
         s, F.col(f"t.{key}") == F.col(f"s.{key}"), "full_outer")
@@ -183,7 +201,7 @@ def merge_with_audit(target: DataFrame, source: DataFrame, key: str,
             expr = F.when(in_t, F.col(f"t.{name}")).otherwise(
                 F.col(f"s.{name}").cast(dtype) if name in source.columns else F.lit(None))
         out.append(expr.cast(dtype).alias(name))
-    return joined.select(*out)
+    return joined.select(*out).unionByName(apart)
 
 
 def merge_counts(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

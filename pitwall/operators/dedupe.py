@@ -43,15 +43,31 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], sequence: str = "file_dat
 def conflicting_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys held by more than one distinct row (identical repeats do not count).
 
-    One aggregation: a key conflicts when its smallest and largest whole row
-    differ (compared with nulls equal).
+    One aggregation: a key conflicts when its rows' smallest and largest hashes
+    differ. The hashes are fixed-size numbers, which are cheap to combine before the
+    shuffle; nulls count as equal.
     """
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.select(*keys).filter(F.lit(False))
-    row = F.struct(*others)
+    row = row_hash(others)
     return (df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-            .filter(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*keys))
+            .filter(F.col("_lo") != F.col("_hi")).select(*keys))
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a row in which a null differs from every value and from a null
+    in another column."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
+def conflict_details(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys held by more than one distinct row, with how many rows hold each
+    (``delivered_rows``) and how many of these differ (``differing_rows``)."""
+    others = [c for c in df.columns if c not in keys]
+    return (df.join(conflicting_keys(df, keys), list(keys), "left_semi").groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("delivered_rows"),
+                 F.count_distinct(F.struct(*others)).alias("differing_rows")))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -283,8 +283,11 @@ class VersionedTable:
             .write.mode("append").parquet(f"{self.root}/changes")
 
     def _remove(self, path: str) -> None:
-        """Delete a folder this object wrote itself."""
+        """Erase a folder of this table that no version needs: delete it if this object
+        wrote it, else leave it without rows."""
         if path not in self._made:
+            if path.startswith(f"{self.root}/") and self._exists(path):
+                self._empty().write.mode("overwrite").parquet(path)
             return
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)

@@ -57,6 +57,7 @@ def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] | str
     """Create or replace a Parquet table whole (managed, or external with ``path``)."""
     if isinstance(partition_by, str):
         partition_by = [partition_by]
+    path = path or _kept_location(df.sparkSession, table)
     writer = _clustered(df, partition_by).write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -66,14 +67,26 @@ def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] | str
         writer.saveAsTable(table)
 
 
-def create_table_as(df: DataFrame, table: str) -> None:
-    """Materialise a query as a Parquet table with CREATE TABLE AS SELECT,
-    replacing an earlier table of that name."""
+def _kept_location(spark: SparkSession, table: str) -> str | None:
+    """Where a table's files lie if dropping the table would leave them there: that of
+    an external table, such as one that an earlier application stored."""
+    if not spark.catalog.tableExists(table) or spark.catalog.getTable(table).tableType != "EXTERNAL":
+        return None
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return about["Location"]
+
+
+def create_table_as(df: DataFrame, table: str, staging_root: str) -> None:
+    """Materialise a query as a Parquet table. A new table is made with CREATE TABLE AS
+    SELECT. An earlier one of that name stays until its new contents are computed."""
     spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        with Staging(spark, staging_root) as staging:
+            overwrite_table(staging.stage(df, "rebuilt"), table)
+        return
     view = f"_ctas_{uuid.uuid4().hex[:12]}"
     df.createOrReplaceTempView(view)
     try:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
         spark.sql(f"CREATE TABLE {table} USING parquet AS SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedupe import duplicate_keys, latest_per_key, rows_per_key
@@ -22,7 +22,7 @@ from pitwall.plans.processed import (
 from pitwall.sources.feeds import delivered_table
 
 # Relative error of approximate distinct counts (the reports allow 5%).
-DISTINCT_RELATIVE_ERROR = 0.02
+DISTINCT_RELATIVE_ERROR = 0.01
 # Accuracy of approximate quantiles: rank error at most 1/accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -112,17 +112,17 @@ def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fastest_laps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fastest lap of every race with the driver who set it (ties all appear).
 
-    The per-race minimum is one small row per race; joining it back on
-    (race, time) lets Spark broadcast it instead of sorting every lap by race.
+    Laps are ranked by time within their race, where ties share the first place.
     """
     run = Run.start(spark)
     laps = incremental_processed(spark, tables_dir, "lap_times", run.data_source, run.load_time)
     laps = laps.select("race_id", "driver_id", "lap", "milliseconds", "time")
-    best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
+    by_time = Window.partitionBy("race_id").orderBy("milliseconds")
+    best = (laps.filter("milliseconds is not null").withColumn("place", F.rank().over(by_time))
+            .filter("place = 1"))
     drivers = full_processed(spark, tables_dir, "drivers", run.data_source, run.load_time)
     names = drivers.select("driver_id", F.col("name").alias("driver_name"))
-    return (laps.join(best, ["race_id", "milliseconds"], "inner")
-            .join(names, "driver_id", "left")
+    return (best.join(names, "driver_id", "left")
             .select("race_id", "driver_id", "lap", "milliseconds", "time", "driver_name"))
 
 
@@ -176,21 +176,13 @@ def lap_time_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = Run.start(spark)
     laps = incremental_processed(spark, tables_dir, "lap_times", run.data_source, run.load_time)
-    timed = laps.filter(F.col("milliseconds").isNotNull()).select(
-        "race_id", "driver_id", "milliseconds")
-    per_driver = (timed.groupBy("race_id", "driver_id")
-                  .agg(F.count(F.lit(1)).alias("laps"),
-                       F.min("milliseconds").alias("best_ms"),
-                       F.percentile_approx("milliseconds", [0.25, 0.75], QUANTILE_ACCURACY)
-                       .alias("q")))
-    within = (timed.join(per_driver.select("race_id", "driver_id", "best_ms"),
-                         ["race_id", "driver_id"])
-              .filter(F.col("milliseconds") * 100 <= F.col("best_ms") * 107)
-              .groupBy("race_id", "driver_id")
-              .agg(F.count(F.lit(1)).alias("laps_within_107")))
-    return (per_driver.join(within, ["race_id", "driver_id"], "left")
+    best = F.min("milliseconds").over(Window.partitionBy("race_id", "driver_id"))
+    timed = (laps.filter(F.col("milliseconds").isNotNull())
+             .select("race_id", "driver_id", "milliseconds", best.alias("best_ms")))
+    return (timed.groupBy("race_id", "driver_id")
+            .agg(F.count(F.lit(1)).alias("laps"), F.min("best_ms").alias("best_ms"),
+                 F.percentile_approx("milliseconds", [0.25, 0.75], QUANTILE_ACCURACY).alias("q"),
+                 F.count_if(F.col("milliseconds") * 100 <= F.col("best_ms") * 107).alias("laps_within_107"))
             .select("race_id", "driver_id", "laps", "best_ms",
                     F.col("q")[0].cast("int").alias("p25_ms"),
-                    F.col("q")[1].cast("int").alias("p75_ms"),
-                    F.coalesce("laps_within_107", F.lit(0)).cast("long")
-                    .alias("laps_within_107")))
+                    F.col("q")[1].cast("int").alias("p75_ms"), "laps_within_107"))

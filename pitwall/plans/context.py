@@ -22,6 +22,7 @@ class Run:
     lake: Lakehouse
     load_time: datetime
     data_source: str = DEFAULT_SOURCE
+    opened: bool = False
 
     @classmethod
     def start(cls, spark: SparkSession, lake: Lakehouse | None = None,
@@ -39,10 +40,13 @@ class Run:
         return cls(spark=spark, lake=lake, load_time=load_time_now(), data_source=data_source)
 
     def layers(self) -> Lakehouse:
-        """The lakehouse, with its layer databases created if absent."""
-        self.lake.create(self.spark)
+        """The lakehouse, with its layer databases created if absent and the tables of
+        earlier applications registered, so that loads go on from what they stored."""
+        if not self.opened:
+            self.lake.register_stored(self.spark)
+            self.opened = True
         return self.lake
 
     def next_load(self) -> Run:
         """The same lakehouse with a new load time (the next scheduled run)."""
-        return Run(self.spark, self.lake, load_time_now(), self.data_source)
+        return Run(self.spark, self.lake, load_time_now(), self.data_source, self.opened)

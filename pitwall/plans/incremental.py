@@ -25,9 +25,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.changes import in_partitions, touched_partitions, upsert
-from pitwall.operators.dedupe import conflicting_keys, latest_per_key
+from pitwall.operators.dedupe import conflict_details, latest_per_key
 from pitwall.operators.shaping import shape
-from pitwall.operators.tables import create_table_as, overwrite_table, replace_partitions
+from pitwall.operators.tables import (
+    Staging,
+    create_table_as,
+    drop_partitions,
+    overwrite_table,
+    replace_partitions,
+)
 from pitwall.plans import marts, reports
 from pitwall.plans.context import Run
 from pitwall.plans.processed import race_row_order
@@ -44,62 +50,91 @@ class DeliveryRejected(ValueError):
         self.file_date = file_date
 
 
+def row_order(feed: Feed) -> list:
+    """Which of several rows that one delivery holds for a key is kept."""
+    return [F.col("result_id").asc()] if feed.name == "results" else []
+
+
 def fact_rows(run: Run, feed: Feed, delivered: DataFrame) -> DataFrame:
     """Shaped rows of a fact delivery, one per key (results: lowest resultId)."""
     shaped = shape(feed, delivered, run.data_source, run.load_time, keep_file_date=True)
-    tiebreak = [F.col("result_id").asc()] if feed.name == "results" else []
-    return with_race_block(latest_per_key(shaped, list(feed.keys), tiebreak=tiebreak))
+    return with_race_block(latest_per_key(shaped, list(feed.keys), tiebreak=row_order(feed)))
 
 
-def _check_conflicts(feed: Feed, delivered: DataFrame, file_date: str) -> None:
-    if feed.conflicts != "reject":
-        return
-    shaped = delivered.select(*feed.select_list())
-    if conflicting_keys(shaped, feed.keys).limit(1).count():
-        raise DeliveryRejected(feed.name, file_date)
+def upsert_fact(run: Run, feed: Feed, delivered: DataFrame) -> str:
+    """Upsert delivered rows of a fact feed; returns the processed table's name. The
+    outcome is the same however a delivery is split into calls."""
+    table = run.layers().processed(feed.name)
+    upsert(run.spark, table, fact_rows(run, feed, delivered), feed.keys, run.lake.staging,
+           feed.partition_by, sequence="file_date", tiebreak=row_order(feed))
+    return table
 
 
-def refused_deliveries(source: Deliveries, feed_name: str, upto: str | None,
-                       dates: list[str] | None = None) -> list[str]:
-    """Deliveries up to ``upto`` (or among ``dates``) that a per-delivery load would
-    refuse (a short list). Only those deliveries are read."""
-    feed = FEEDS[feed_name]
-    if feed.conflicts != "reject":
-        return []
-    shaped = _only(source.up_to(feed_name, upto), dates).select(*feed.select_list(), "file_date")
-    bad = conflicting_keys(shaped, [*feed.keys, "file_date"]).select("file_date").distinct()
-    return sorted(r[0] for r in bad.collect())
+REFUSED_KEYS = ("feed", "file_date", "race_id", "driver_id", "item")
+
+
+def conflicts(feed: Feed, delivered: DataFrame) -> DataFrame:
+    """Keys that a delivery holds with differing rows, for which it is refused whole.
+
+    One row per feed, delivery and key; ``item`` is the part of the key beside race and
+    driver (the stop, the lap, or the qualifying entry) as text.
+    """
+    shaped = delivered.select(*feed.select_list(), "file_date")
+    found = conflict_details(shaped, [*feed.keys, "file_date"])
+    item = next(k for k in feed.keys if k not in ("race_id", "driver_id"))
+    driver = F.col("driver_id") if "driver_id" in feed.keys else F.lit(None)
+    return found.select(F.lit(feed.name).alias("feed"), "file_date", "race_id", driver.cast("bigint").alias("driver_id"),
+                        F.col(item).cast("string").alias("item"), "delivered_rows", "differing_rows")
+
+
+def refused_table(run: Run) -> str:
+    return run.layers().processed("refused_deliveries")
+
+
+def record_refusals(run: Run, found: DataFrame) -> list[str]:
+    """Keep conflicting keys in the table of refused deliveries; returns the deliveries
+    (a short list)."""
+    with Staging(run.spark, run.lake.staging) as staging:
+        found = staging.stage(found, "refused")
+        dates = sorted(r[0] for r in found.select("file_date").distinct().collect())
+        if dates:
+            upsert(run.spark, refused_table(run), found, REFUSED_KEYS, run.lake.staging)
+    return dates
+
+
+def _ensure_table(run: Run, feed: Feed) -> None:
+    """Create a fact table without rows, so that a refused first delivery leaves one."""
+    table = run.layers().processed(feed.name)
+    if not run.spark.catalog.tableExists(table):
+        none = run.spark.createDataFrame([], f"{feed.schema}, file_date STRING")
+        overwrite_table(fact_rows(run, feed, none), table, feed.partition_by)
 
 
 def load_fact(run: Run, source: Deliveries, feed_name: str, file_date: str) -> str:
     """Upsert one delivery of a fact feed; returns the processed table name.
 
-    Raises ``DeliveryRejected`` (writing nothing) when the delivery holds one
-    key with differing rows.
+    A delivery that holds one key with differing rows is refused: its conflicts are
+    recorded, the table stays as it was (empty if new) and ``DeliveryRejected`` is raised.
     """
     feed = FEEDS[feed_name]
-    table = run.layers().processed(feed.name)
     delivered = source.delivery(feed_name, file_date)
-    _check_conflicts(feed, delivered, file_date)
-    rows = fact_rows(run, feed, delivered)
-    upsert(run.spark, table, rows, feed.keys, run.lake.staging, feed.partition_by,
-           sequence="file_date")
-    return table
+    if feed.conflicts == "reject" and record_refusals(run, conflicts(feed, delivered)):
+        _ensure_table(run, feed)
+        raise DeliveryRejected(feed.name, file_date)
+    return upsert_fact(run, feed, delivered)
 
 
 def load_fact_backlog(run: Run, source: Deliveries, feed_name: str, upto: str,
-                      dates: list[str] | None = None) -> str:
-    """Upsert every delivery up to ``upto`` (or only ``dates``) in one pass;
-    refused deliveries are left out."""
+                      dates: list[str] | None = None) -> list[str]:
+    """Upsert every delivery up to ``upto`` (or only ``dates``) in one pass. Refused
+    deliveries are recorded, left out and returned."""
     feed = FEEDS[feed_name]
-    table = run.layers().processed(feed.name)
     delivered = _only(source.up_to(feed_name, upto), dates)
-    refused = refused_deliveries(source, feed_name, upto, dates)
+    refused = record_refusals(run, conflicts(feed, delivered)) if feed.conflicts == "reject" else []
     if refused:
         delivered = delivered.filter(~F.col("file_date").isin(refused))
-    upsert(run.spark, table, fact_rows(run, feed, delivered), feed.keys, run.lake.staging,
-           feed.partition_by, sequence="file_date")
-    return table
+    upsert_fact(run, feed, delivered)
+    return refused
 
 
 def _only(rows: DataFrame, dates: list[str] | None) -> DataFrame:
@@ -127,18 +162,21 @@ def race_versions(run: Run, source: Deliveries, upto: str | None) -> DataFrame:
 
 
 def load_dimensions(run: Run, source: Deliveries, file_date: str) -> list[str]:
-    """Replace the four dimension tables as known at ``file_date``."""
+    """Replace the four dimension tables as known at ``file_date``. Tables that already
+    hold a later delivery's snapshot stay, so a replayed delivery sets nothing back."""
     lake = run.layers()
-    written = []
+    written = [lake.processed(n) for n in ("circuits", "constructors", "drivers", "races")]
+    if run.spark.catalog.tableExists(written[-1]):
+        held = run.spark.table(written[-1]).agg(F.max("file_date")).first()[0]
+        if held is not None and held > file_date:
+            return written
     for name in ("circuits", "constructors", "drivers"):
         snapshot = source.snapshot(name, file_date)
         df = shape(FEEDS[name], snapshot, run.data_source, run.load_time, file_date=file_date)
         overwrite_table(df, lake.processed(name))
-        written.append(lake.processed(name))
     races = shape(FEEDS["races"], races_as_of(source, file_date), run.data_source,
                   run.load_time, file_date=file_date)
     overwrite_table(races, lake.processed("races"), FEEDS["races"].partition_by)
-    written.append(lake.processed("races"))
     return written
 
 
@@ -174,8 +212,12 @@ def refresh_mart(run: Run, source: Deliveries, file_date: str, backlog: bool = F
         results, races, dims["drivers"], dims["constructors"], dims["circuits"],
         run.load_time)
     table = lake.presentation("race_results")
-    upsert(spark, table, with_race_block(mart), ["race_id", "driver_id"], lake.staging,
-           RACE_BLOCK, sequence="file_date")
+    keys = ["race_id", "driver_id"]
+    # A correction may name an unknown driver, team, race or circuit. It then has no
+    # mart row, and the row of the result it corrects must go.
+    unmatched = results.select(*keys, "file_date", RACE_BLOCK).join(mart.select(*keys), keys, "left_anti")
+    upsert(spark, table, with_race_block(mart), keys, lake.staging, RACE_BLOCK,
+           sequence="file_date", gone=unmatched)
     return table
 
 
@@ -187,39 +229,35 @@ def delivered_blocks(source: Deliveries, dates: list[str]) -> list:
                               RACE_BLOCK)
 
 
-def refresh_standings(run: Run, file_date: str, backlog: bool = False,
-                      dates: list[str] | None = None,
-                      source: Deliveries | None = None) -> list[str]:
+def touched_seasons(source: Deliveries, file_date: str, dates: list[str] | None) -> DataFrame:
+    """Seasons (``year``) that the results of ``dates`` (all up to ``file_date`` if None)
+    can change: those that any delivery places their races in. A race that moves to
+    another season so refreshes the one it left, too."""
+    results = _only(source.up_to("results", file_date), dates).select("raceId")
+    return source.up_to("races", file_date).join(results, "raceId", "left_semi").select("year").distinct()
+
+
+def refresh_standings(run: Run, source: Deliveries, file_date: str, backlog: bool = False,
+                      dates: list[str] | None = None) -> list[str]:
     """Recompute the standings of every season the delivery touches, from the whole mart."""
     spark = run.spark
     lake = run.layers()
-    mart = spark.table(lake.presentation("race_results"))
-    recent = mart
-    if source is not None and (not backlog or dates is not None):
-        recent = in_partitions(mart, RACE_BLOCK,
-                                delivered_blocks(source, [file_date] if not backlog else dates))
-    if backlog:
-        delivered = _only(recent.filter(F.col("file_date") <= F.lit(file_date)), dates)
-    else:
-        delivered = recent.filter(F.col("file_date") == F.lit(file_date))
-    # Seasons a delivery touches: a handful of values.
-    seasons = sorted(r[0] for r in delivered.select("race_year").distinct().collect())
-    scope = mart
-    if source is not None:
-        # Race blocks of every race any delivered version places in those
-        # seasons: only those mart partitions are read.
-        season_races = (source.up_to("races", file_date)
-                        .filter(F.col("year").isin(seasons))
-                        .select(F.col("raceId").alias("race_id")))
-        scope = in_partitions(mart, RACE_BLOCK,
-                              touched_partitions(with_race_block(season_races), RACE_BLOCK))
-    season_rows = scope.filter(F.col("race_year").isin(seasons))
-    drivers = marts.driver_standings(season_rows, by_team=False)
-    teams = marts.constructor_standings(season_rows)
+    # One value per season comes to the driver.
+    seasons = sorted(r[0] for r in touched_seasons(source, file_date, dates if backlog else [file_date]).collect())
+    # Race blocks of every race any delivered version places in those seasons: only
+    # those mart partitions are read.
+    season_races = (source.up_to("races", file_date).filter(F.col("year").isin(seasons))
+                    .select(F.col("raceId").alias("race_id")))
+    blocks = touched_partitions(with_race_block(season_races), RACE_BLOCK)
+    season_rows = (in_partitions(spark.table(lake.presentation("race_results")), RACE_BLOCK, blocks)
+                   .filter(F.col("race_year").isin(seasons)))
+    emptied = sorted(set(seasons) - set(touched_partitions(season_rows, "race_year")))
     out = []
-    for df, name in ((drivers, "driver_standings"), (teams, "constructor_standings")):
+    for df, name in ((marts.driver_standings(season_rows, by_team=False), "driver_standings"),
+                     (marts.constructor_standings(season_rows), "constructor_standings")):
         table = lake.presentation(name)
         replace_partitions(df, table, "race_year")
+        drop_partitions(spark, table, "race_year", emptied)
         out.append(table)
     return out
 
@@ -232,5 +270,5 @@ def rebuild_scores(run: Run) -> str:
         spark.table(lake.processed("results")), spark.table(lake.processed("races")),
         spark.table(lake.processed("drivers")), spark.table(lake.processed("constructors")))
     table = lake.presentation("calculated_race_results")
-    create_table_as(scored, table)
+    create_table_as(scored, table, lake.staging)
     return table

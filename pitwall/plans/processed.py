@@ -9,12 +9,13 @@ deliveries is one keyed reduction, not one merge per delivery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.dedupe import conflicting_keys, latest_per_key
+from pitwall.operators.dedupe import latest_per_key, row_hash
 from pitwall.operators.shaping import shape
 from pitwall.sources.feeds import FEEDS, delivered_table
 
@@ -35,10 +36,10 @@ def latest_races(races_delivered: DataFrame, file_date: str | None = None) -> Da
 
 def race_row_order() -> list:
     """Order among one delivery's rows for a race: start-time text sorting last
-    first; remaining ties go to the later race date, then round, circuit, name, url."""
+    first; remaining ties go to the later race date, then round, circuit, name, season."""
     return [F.col("time").desc_nulls_last(), F.col("date").desc_nulls_last(),
             F.col("round").desc_nulls_last(), F.col("circuitId").desc_nulls_last(),
-            F.col("name").desc_nulls_last(), F.col("url").desc_nulls_last()]
+            F.col("name").desc_nulls_last(), F.col("year").desc_nulls_last()]
 
 
 def full_processed(spark: SparkSession, tables_dir: str, name: str, data_source: str,
@@ -67,18 +68,25 @@ def incremental_processed(spark: SparkSession, tables_dir: str, name: str, data_
     delivered = up_to(delivered_table(spark, tables_dir, name), file_date)
     shaped = shape(feed, delivered, data_source, load_time, keep_file_date=True)
     if feed.conflicts == "reject":
-        # A delivery holding one key with differing values is refused whole.
-        shaped = shaped.join(rejected_deliveries(spark, tables_dir, name), "file_date", "left_anti")
+        shaped = without_refused(shaped, feed.keys)
     tiebreak = [F.col("result_id").asc()] if name == "results" else []
     return latest_per_key(shaped, list(feed.keys), tiebreak=tiebreak)
 
 
-def rejected_deliveries(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Deliveries holding a key twice with different values (such a delivery is refused)."""
-    feed = FEEDS[name]
-    shaped = shape(feed, delivered_table(spark, tables_dir, name), "", datetime(1970, 1, 1),
-                   keep_file_date=True).drop("data_source", "ingestion_date")
-    return conflicting_keys(shaped, [*feed.keys, "file_date"]).select("file_date").distinct()
+def without_refused(shaped: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out deliveries that hold a key twice with different values, which are
+    refused whole.
+
+    Both the search for such keys and the rows themselves come from one scan and one
+    shuffle by race, which later steps on race, driver or lap use as well.
+    """
+    per_delivery = Window.partitionBy(*keys, "file_date")
+    row = row_hash([c for c in shaped.columns if c not in (*keys, "file_date", "data_source", "ingestion_date")])
+    marked = (shaped.repartition("race_id")
+              .withColumn("_conflict", F.min(row).over(per_delivery) != F.max(row).over(per_delivery)))
+    refused = marked.filter("_conflict").select(F.col("file_date").alias("refused")).distinct()
+    return (marked.filter("not _conflict")
+            .join(refused, F.col("file_date").eqNullSafe(F.col("refused")), "left_anti").drop("_conflict"))
 
 
 def processed_dimensions(spark: SparkSession, tables_dir: str, data_source: str,

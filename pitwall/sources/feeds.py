@@ -82,9 +82,10 @@ CSV = {"escape": '"'}
 # text. Spark's reader would turn both into null, so a quoted empty field is
 # first read as this marker and then turned back into empty text.
 EMPTY_MARKER = "\u0000"
-# A multi-line JSON document that fails to parse must stop the load: read
-# line by line it would silently turn into rows of nulls.
-MULTI_LINE_JSON = {"multiLine": "true", "mode": "FAILFAST"}
+# JSON that fails to parse must stop the load: it would silently turn into rows
+# of nulls otherwise.
+JSON_LINES = {"mode": "FAILFAST"}
+MULTI_LINE_JSON = {"multiLine": "true", **JSON_LINES}
 
 CIRCUITS = Feed(
     name="circuits", fmt="csv", schema=CIRCUITS_SCHEMA, options={"header": "true", **CSV},
@@ -103,21 +104,21 @@ RACES = Feed(
     keys=("race_id",), partition_by="race_year", dimension=True)
 
 CONSTRUCTORS = Feed(
-    name="constructors", fmt="json", schema=CONSTRUCTORS_SCHEMA,
+    name="constructors", fmt="json", schema=CONSTRUCTORS_SCHEMA, options=JSON_LINES,
     file_pattern="constructors*.json",
     columns=(("constructor_id", "constructorId"), ("constructor_ref", "constructorRef"),
              ("name", "name"), ("nationality", "nationality")),
     keys=("constructor_id",), dimension=True)
 
 DRIVERS = Feed(
-    name="drivers", fmt="json", schema=DRIVERS_SCHEMA, file_pattern="drivers*.json",
+    name="drivers", fmt="json", schema=DRIVERS_SCHEMA, options=JSON_LINES, file_pattern="drivers*.json",
     columns=(("driver_id", "driverId"), ("driver_ref", "driverRef"), ("number", "number"),
              ("code", "code"), ("name", lambda: full_name("name.forename", "name.surname")),
              ("dob", "dob"), ("nationality", "nationality")),
     keys=("driver_id",), dimension=True)
 
 RESULTS = Feed(
-    name="results", fmt="json", schema=RESULTS_SCHEMA, file_pattern="results*.json",
+    name="results", fmt="json", schema=RESULTS_SCHEMA, options=JSON_LINES, file_pattern="results*.json",
     columns=(("result_id", "resultId"), ("race_id", "raceId"), ("driver_id", "driverId"),
              ("constructor_id", "constructorId"), ("number", "number"), ("grid", "grid"),
              ("position", "position"), ("position_text", "positionText"),

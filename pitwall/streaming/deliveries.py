@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.changes import insert_missing, upsert
+from pitwall.operators.changes import insert_missing
 from pitwall.operators.dedupe import keep_one_per_key
 from pitwall.operators.tables import overwrite_table
 from pitwall.plans import incremental as inc
@@ -55,15 +55,14 @@ def _batch_dates(batch: DataFrame) -> list[str]:
     return sorted(r[0] for r in batch.select("file_date").distinct().collect())
 
 
-def stream_results_upsert(run: Run, source: LandedFeeds, checkpoint: str) -> str:
-    """Keep the processed results table current from the results stream."""
+def stream_results_upsert(run: Run, source: LandedFeeds, checkpoint: str,
+                          files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> str:
+    """Keep the processed results table current from the results stream. The table is
+    the same however many files a micro-batch takes."""
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = inc.fact_rows(run, FEEDS["results"], batch)
-        upsert(run.spark, run.layers().processed("results"), rows,
-               FEEDS["results"].keys, run.lake.staging, FEEDS["results"].partition_by,
-               sequence="file_date")
+        inc.upsert_fact(run, FEEDS["results"], batch)
 
-    _drain(delivery_stream(run, source, "results"), checkpoint, apply_batch)
+    _drain(delivery_stream(run, source, "results", files_per_batch), checkpoint, apply_batch)
     return run.lake.processed("results")
 
 
@@ -105,12 +104,9 @@ def stream_season_standings(run: Run, source: LandedFeeds, checkpoint: str) -> s
         dates = _batch_dates(batch)
         if not dates:
             return
-        rows = inc.fact_rows(run, FEEDS["results"], batch)
-        upsert(run.spark, run.layers().processed("results"), rows,
-               FEEDS["results"].keys, run.lake.staging, FEEDS["results"].partition_by,
-               sequence="file_date")
+        inc.upsert_fact(run, FEEDS["results"], batch)
         inc.refresh_mart(run, source, dates[-1], backlog=True, dates=dates)
-        inc.refresh_standings(run, dates[-1], backlog=True, dates=dates, source=source)
+        inc.refresh_standings(run, source, dates[-1], backlog=True, dates=dates)
 
     _drain(delivery_stream(run, source, "results"), checkpoint, apply_batch)
     return run.lake.presentation("driver_standings")
