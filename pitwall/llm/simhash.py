@@ -82,7 +82,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     # whole meeting is the union of those bits: a plain pre-aggregated bit_or.
     # Spread over all tasks first, as each row becomes 65.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = (prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
+    met = (prints.select("fingerprint").distinct().repartition(tasks)
            .select("fingerprint", F.explode(F.concat(F.array(own), bits)).alias("flip"))
            .select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"), "flip",
                    (F.col("flip") == 0).cast("int").alias("centre"))
