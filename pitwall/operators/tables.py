@@ -68,19 +68,25 @@ def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] | str
 
 
 def _kept_location(spark: SparkSession, table: str) -> str | None:
-    """Where a table's files lie if dropping the table would leave them there: that of
-    an external table, such as one that an earlier application stored."""
-    if not spark.catalog.tableExists(table) or spark.catalog.getTable(table).tableType != "EXTERNAL":
-        return None
-    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    return about["Location"]
+    """Where a table's files lie if they don't come and go with the table: those of an
+    external one, or what an earlier application left at a new table's place."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            return None
+        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        return about["Location"]
+    database, _, name = table.rpartition(".")
+    location = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    left = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return location if left else None
 
 
 def create_table_as(df: DataFrame, table: str, staging_root: str) -> None:
     """Materialise a query as a Parquet table. A new table is made with CREATE TABLE AS
     SELECT. An earlier one of that name stays until its new contents are computed."""
     spark = df.sparkSession
-    if spark.catalog.tableExists(table):
+    if spark.catalog.tableExists(table) or _kept_location(spark, table):
         with Staging(spark, staging_root) as staging:
             overwrite_table(staging.stage(df, "rebuilt"), table)
         return

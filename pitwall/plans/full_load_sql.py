@@ -15,7 +15,7 @@ SELECT * EXCLUDE (rn) FROM (
                                ORDER BY file_date DESC, time DESC NULLS LAST,
                                         date DESC NULLS LAST, round DESC NULLS LAST,
                                         circuitId DESC NULLS LAST, name DESC NULLS LAST,
-                                        url DESC NULLS LAST) AS rn
+                                        year DESC NULLS LAST) AS rn
   FROM races) WHERE rn = 1
 """
 

@@ -82,8 +82,12 @@ def ingest_full(run: Run, folder: str, name: str, file_date: str | None = None)
 
 
 def ingest_incremental(run: Run, source: LandedFeeds, name: str, file_date: str) -> DataFrame:
-    """Load one delivery of a fact feed: read D's folder only, reduce, upsert."""
+    """Load one delivery of a fact feed: read D's folder only, reduce, upsert. Keys that
+    the table then holds more than once are an error."""
     table = inc.load_fact(run, source, name, file_date)
+    repeated = duplicate_key_count(run, name)
+    if repeated:
+        raise ValueError(f"{table} holds {repeated} keys more than once")
     return run.spark.table(table).select(*processed_columns(name, True))
 
 

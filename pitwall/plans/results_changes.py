@@ -6,11 +6,14 @@ races holding a changed row.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import uniform_score
 from pitwall.operators.changes import delete_where, insert_missing, update_where
+from pitwall.operators.history import VersionedTable
 from pitwall.plans import incremental as inc
 from pitwall.plans.context import Run
 from pitwall.plans.processed import incremental_processed
@@ -59,6 +62,38 @@ def delete_results_outside_points(spark: SparkSession, tables_dir: str) -> DataF
     return spark.table(table).select(*CHANGED_RESULT_COLUMNS)
 
 
+def results_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rescore the loaded results, delete those outside the top ten and restore the table
+    as it was, each as a version that can be read later, and list what each changed."""
+    run = Run.start(spark)
+    results = incremental_processed(spark, tables_dir, "results", run.data_source, run.load_time)
+    results = results.select(*CHANGED_RESULT_COLUMNS)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in results.dtypes)
+    table = VersionedTable(spark, f"{run.lake.root}/versioned/results", schema)
+    now = lambda: datetime.now(UTC)
+    table.create(now())
+    loaded = table.commit(results, "LOAD", now())
+    table.update(F.col("position") <= 10, {"points": uniform_score("position")}, now())
+    table.delete(F.col("position") > 10, now())
+    table.restore(loaded, now())
+    return row_changes(table, loaded)
+
+
+def row_changes(table: VersionedTable, first: int) -> DataFrame:
+    """Results that each version after ``first`` changed, with their points before and
+    after; versions are counted from ``first`` on."""
+    rows = table.history()
+    keys = ["version", "race_id", "driver_id"]
+    version = lambda column: (F.col(column) - first).alias("version")
+    before = rows.filter("valid_to is not null").select(
+        version("valid_to"), *keys[1:], F.col("points").alias("points_before"), F.lit(True).alias("was"))
+    after = rows.filter(F.col("valid_from") > first).select(
+        version("valid_from"), *keys[1:], F.col("points").alias("points_after"), F.lit(True).alias("is"))
+    change = F.when(F.col("was").isNull(), "insert").when(F.col("is").isNull(), "delete").otherwise("update")
+    return (before.join(after, keys, "full_outer")
+            .select(*keys, change.alias("change"), "points_before", "points_after"))
+
+
 def repair_missing_results(spark: SparkSession, tables_dir: str,
                            first_delivery: str | None = None) -> DataFrame:
     """Insert into a partly loaded results table only the race and driver pairs it lacks.
