@@ -121,6 +121,13 @@ def _found(meeting: np.ndarray, whole: np.ndarray, ids: np.ndarray, start: np.nd
                             flags], names=["meeting", "whole", "id", "start", "strings", "periodic"])
 
 
+def _repeats(heads: np.ndarray, ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which of sorted places repeat the first of their group, which ``heads`` marks. The
+    same place, given again by a repeated row, is no repetition."""
+    first = np.maximum.accumulate(np.where(heads, np.arange(len(heads)), 0))
+    return (ids != ids[first]) | (start != start[first])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text", _SLICE_BYTES):
         data, bounds = utf8_buffer(part.column("text"))
@@ -131,9 +138,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Copies within these texts are settled here, so that a passage of very many
         # documents sends one row per slice of the corpus, not one per document.
         order = np.lexsort((start, ids, whole, key))
-        copy = np.zeros(len(order), bool)
-        copy[order[1:]] = (key[order][1:] == key[order][:-1]) & (whole[order][1:] == whole[order][:-1])
-        rest = ~copy
+        start, strings, key, whole, periodic, ids = (c[order] for c in (start, strings, key, whole, periodic, ids))
+        rest = np.ones(len(order), bool)
+        rest[1:] = (key[1:] != key[:-1]) | (whole[1:] != whole[:-1])
+        copy = _repeats(rest, ids, start)
         yield _found(key[rest], whole[rest], ids[rest], start[rest], strings[rest], periodic[rest])
         owner, first, last = _joined(ids[copy], start[copy], (start + strings)[copy])
         yield _found(owner, first, owner, first, last - first, None)
@@ -155,7 +163,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         same_key = np.insert(key[at][1:] == key[at][:-1], 0, False)
         copy = same_key & np.insert(whole[at][1:] == whole[at][:-1], 0, False)
-        copies = at[copy]
+        copies = at[_repeats(~copy, ids[at], start[at])]
         yield _found(ids[copies], start[copies], ids[copies], start[copies], strings[copies], None)
         kept = at[~copy]
         shared = np.zeros(len(kept), bool)
@@ -209,7 +217,8 @@ def _repeated(rows: pa.RecordBatch) -> pa.RecordBatch:
     ids, start = rows.column("id").to_numpy()[row], rows.column("start").to_numpy()[row] + within
     rank = sort_suffixes(data, (np.cumsum(sizes) - sizes)[row] + within, rows.column("meeting").to_numpy()[row], LENGTH)
     order = np.lexsort((start, ids, rank))
-    later = order[1:][(rank[order][1:] == rank[order][:-1])]
+    heads = np.insert(rank[order][1:] != rank[order][:-1], 0, True)
+    later = order[_repeats(heads, ids[order], start[order])]
     owner, first, last = _joined(ids[later], start[later], start[later] + 1)
     return pa.record_batch([pa.array(owner), pa.array(first.astype(np.int32)), pa.array((last - first).astype(np.int32))],
                            names=["id", "start", "strings"])
@@ -217,7 +226,11 @@ def _repeated(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``spans`` of every text that repeats earlier text: the byte ranges, as
-    an array of (start, strings), whose strings all start earlier too."""
+    an array of (start, strings), whose strings all start earlier too.
+
+    Rows with one id count as one document and should hold one text. Rows without an id
+    repeat nothing and are repeated by nothing. Null and short texts repeat nothing.
+    """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     found = cut_lineage(named.where("id is not null").mapInArrow(_cut, _FOUND)
