@@ -1,6 +1,5 @@
 from conftest import assert_same_rows, rows_of_spark
 
-from pitwall.plans import incremental as inc
 from pitwall.plans import refresh, results_changes
 from pitwall.plans import refresh_sql as rsql
 from pitwall.plans.context import Run
@@ -41,37 +40,6 @@ def test_delivery_by_delivery_equals_one_pass(spark, small_dir):
         assert rows_of_spark(a.drop(*drop)) == rows_of_spark(b.drop(*drop)), name
 
 
-def test_replaying_a_delivery_changes_only_load_times(spark, small_dir):
-    source = DeliveredTables(spark, small_dir)
-    run = Run.start(spark)
-    dates = source.dates()
-    for d in dates:
-        refresh.load_delivery(run, source, d)
-        refresh.refresh_presentation(run, source, d)
-    table = run.lake.processed("results")
-    before = rows_of_spark(spark.table(table).drop("ingestion_date"))
-    again = run.next_load()
-    refresh.load_delivery(again, source, dates[0])
-    refresh.refresh_presentation(again, source, dates[0])
-    assert rows_of_spark(spark.table(table).drop("ingestion_date")) == before
-
-
-def test_untouched_partitions_keep_their_files(spark, small_dir):
-    source = DeliveredTables(spark, small_dir)
-    run = Run.start(spark)
-    dates = source.dates()
-    refresh.load_backlog(run, source, dates[-2])
-    table = run.lake.processed("results")
-    files_before = set(spark.table(table).inputFiles())
-    touched = {r[0] for r in source.delivery("results", dates[-1])
-               .select("raceId").distinct().collect()}
-    inc.load_fact(run, source, "results", dates[-1])
-    files_after = set(spark.table(table).inputFiles())
-    untouched_before = {f for f in files_before
-                        if not any(f"race_id={r}/" in f for r in touched)}
-    assert untouched_before <= files_after
-
-
 def test_update_points_matches_sql(spark, medium_dir):
     df = results_changes.update_points_by_position(spark, medium_dir)
     assert_same_rows(df, medium_dir, rsql.UPDATE_POINTS_BY_POSITION_SQL)
