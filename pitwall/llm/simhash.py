@@ -70,9 +70,10 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a, b`` that join all fingerprints at most ``max_distance`` bits apart.
 
-    All fingerprints that meet on one variant lie within ``max_distance`` of each
-    other, so each is linked with the smallest of them and no pair is lost to a
-    component. At most 65 distinct fingerprints can meet, whatever the data.
+    All fingerprints that meet on one variant lie within two bits of each other, so
+    each is linked with the smallest of them and no pair is lost to a component. For a
+    distance of one bit, each is linked with the fingerprint that the variant itself
+    is, if there is one. At most 65 distinct fingerprints can meet, whatever the data.
     """
     if max_distance not in (1, 2):
         raise ValueError("one-bit variants find fingerprints one or two bits apart")
@@ -90,9 +91,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
            .where(F.bit_count("flips") + F.col("centre") > 1))
     members = F.concat(F.filter(F.array(own), lambda b: F.col("centre") == 1),
                        F.filter(bits, lambda b: b.bitwiseAND(F.col("flips")) != 0))
-    met = met.select(F.transform(members, lambda b: b.bitwiseXOR(F.col("variant"))).alias("members"))
-    pairs = (met.select(F.array_min("members").alias("a"), F.explode("members").alias("b"))
-             .where("a <> b").distinct())
+    met = met.select("variant", "centre", F.transform(members, lambda b: b.bitwiseXOR(F.col("variant"))).alias("members"))
+    hub = F.array_min("members") if max_distance == 2 else F.when(F.col("centre") == 1, F.col("variant"))
+    pairs = met.select(hub.alias("a"), F.explode("members").alias("b")).where("a <> b").distinct()
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
 
 

@@ -124,6 +124,13 @@ def test_simhash_links_find_every_close_pair(spark):
         simhash.fingerprint_links(spark.range(1).withColumnRenamed("id", "fingerprint"), 4)
 
 
+def test_simhash_links_at_one_bit_join_whole_chains(spark):
+    # Each value differs from the next in one bit, and the smallest are at the ends.
+    chain = [0b0001, 0b1001, 0b1011, 0b0011 | 1 << 3 | 1 << 6, 0b0011 | 1 << 6]
+    links = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in chain], "fingerprint long"), 1).collect()
+    assert {frozenset(r) for r in links} == {frozenset(p) for p in zip(chain, chain[1:])}
+
+
 def test_packing_is_gapless_and_tight(spark, odd, none):
     rows = packing.pack_pieces(packing.tokenized_pieces(odd, JSON, with_ids=True)).collect()
     reference = tokenizers.Tokenizer.from_file(JSON)
