@@ -26,6 +26,8 @@ SEED_STEP = 4
 MIN_WORDS, MIN_SIMILARITY = 40, 0.8
 #: Chains break at gaps longer than this many words, and pay for each word of a gap.
 MAX_GAP, GAP_COST = 30, 0.25
+#: Sources are compared by stretches that begin and end at multiples of so many words.
+STRETCH_WORDS = 64
 
 _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(1, SEED_WORDS + 1)]
 _MATCH = ["seed", "id", "at", "source", "source_at"]
@@ -201,33 +203,40 @@ _ALIGNED = "id long, start int, end int, source long, source_start int, source_e
 
 def _align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "start", "end", "source", "source_start", "source_end", "similarity"]
-    for part in text_slices(batches, "text"):
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
+    for part in text_slices(batches, "stretch"):
         found, words, known = [], [], None
-        for row in (r.as_py() for r in part.to_struct_array()):
-            if known != row["source"]:
-                words, known = (row["text"] or "").lower().split(), row["source"]
+        for row in part.to_pylist():
+            place = row["source"], row["first"], row["last"]
+            if known != place:
+                words, known = row["stretch"].split(), place
+            skipped, first = row["skipped"], row["first"]
             start, end, source_start, source_end, similarity = align(
-                row["passage"].split(), row["start"] - row["skipped"], row["end"] - row["skipped"], words, row["source_start"], row["source_end"])
+                row["words"].split(), row["start"] - skipped, row["end"] - skipped,
+                words, row["source_start"] - first, row["source_end"] - first)
             if similarity >= MIN_SIMILARITY and end - start >= MIN_WORDS:
-                found.append((row["id"], start + row["skipped"], end + row["skipped"], row["source"], source_start, source_end, similarity))
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
+                found.append((row["id"], start + skipped, end + skipped, row["source"], source_start + first, source_end + first, similarity))
         columns = list(zip(*found, strict=True)) or [[]] * 7
         yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
 
 
-def _take_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for text, chains in zip(batch.column("text"), batch.column("chains"), strict=True):
-            if chains.is_valid:
-                words = (text.as_py() or "").lower().split()
-                for c in chains.as_py():
-                    skipped = max(0, c["start"] - MAX_GAP)
-                    rows.append(c | {"skipped": skipped, "passage": " ".join(words[skipped:c["end"] + MAX_GAP])})
-        yield pa.RecordBatch.from_pylist(rows, pa.schema([(n, pa.int64()) for n in _CHAIN] + [("skipped", pa.int64()), ("passage", pa.string())]))
+_CHAIN = ["id", "source", "start", "end", "source_start", "source_end"]
+_STRETCH = ["source", "first", "last"]
+_PIECE = [*_CHAIN, "first", "last", "skipped"]
 
 
-_CHAIN = ["id", "source", "start", "end", "source_start", "source_end"]
+def _take_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of a text's own passages, and of the stretches that later ones name."""
+    schema = pa.schema([(n, pa.int64()) for n in _PIECE] + [("words", pa.string())])
+    for part in text_slices(batches, "text"):
+        for row in part.to_pylist():
+            words, pieces = (row["text"] or "").lower().split(), []
+            for chain_found in row["chains"]:
+                skipped = max(0, chain_found["start"] - MAX_GAP)
+                pieces.append(chain_found | {"skipped": skipped, "words": " ".join(words[skipped:chain_found["end"] + MAX_GAP])})
+            for stretch in row["stretches"]:
+                pieces.append(stretch | {"words": " ".join(words[stretch["first"]:stretch["last"]])})
+            yield pa.RecordBatch.from_pylist(pieces, schema)
 
 
 def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -244,12 +253,21 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kind = "seed long, id long, at int, source long, source_at int"
     matches = (named.where("id is not null").mapInArrow(_find_seeds, kind)
                .repartition(tasks, "seed").sortWithinPartitions("seed", "id").mapInArrow(_match_seeds, kind))
+    # Many documents may name one source. They share its stretches, which start and end
+    # at round numbers, so a source sends each stretch once and never its whole text.
+    step = F.lit(STRETCH_WORDS)
     chains = cut_lineage(matches.repartition(tasks, "id").sortWithinPartitions("id", "source", "at")
-                         .mapInArrow(_chain_matches, ", ".join(f"{n} long" for n in _CHAIN)))
-    by_id = chains.groupBy("id").agg(F.collect_list(F.struct(*_CHAIN)).alias("chains"))
-    passages = named.join(by_id, "id", "left").select("text", "chains").mapInArrow(
-        _take_passages, ", ".join(f"{n} long" for n in [*_CHAIN, "skipped"]) + ", passage string")
-    return named.withColumnRenamed("id", "source").join(passages, "source").mapInArrow(_align_all, _ALIGNED)
+                         .mapInArrow(_chain_matches, ", ".join(f"{n} long" for n in _CHAIN))
+                         .withColumn("first", F.greatest(F.lit(0), F.floor((F.col("source_start") - MAX_GAP) / step) * step))
+                         .withColumn("last", F.ceil((F.col("source_end") + MAX_GAP) / step) * step))
+    own = chains.select("id", F.struct(*_CHAIN, "first", "last").alias("chain"))
+    named_by_others = chains.select(*_STRETCH).distinct().select(F.col("source").alias("id"), F.struct(*_STRETCH).alias("stretch"))
+    wanted = (own.unionByName(named_by_others, allowMissingColumns=True).groupBy("id")
+              .agg(F.collect_list("chain").alias("chains"), F.collect_list("stretch").alias("stretches")))
+    pieces = cut_lineage(named.join(wanted, "id").select("text", "chains", "stretches")
+                         .mapInArrow(_take_pieces, ", ".join(f"{n} long" for n in _PIECE) + ", words string"))
+    stretches = pieces.where("id is null").select(*_STRETCH, F.col("words").alias("stretch"))
+    return pieces.where("id is not null").join(stretches, _STRETCH).mapInArrow(_align_all, _ALIGNED)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
