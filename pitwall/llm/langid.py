@@ -127,24 +127,31 @@ class LanguageModels:
         self.models = [CharacterModel.fit(*counts[name]) for name in self.languages]
         self.keys = np.unique(np.concatenate([counts[name][0] for name in self.languages] or [np.zeros(0, np.uint64)]))
         self.logs = self._logs(self.keys)
-        self.usual, self.spread = [], []
-        for i, name in enumerate(self.languages):
-            keys, n = counts[name]
-            loss = -self.logs[np.searchsorted(self.keys, keys), i].astype(np.float64)
-            mean = np.average(loss, weights=n)
-            self.usual.append(mean)
-            self.spread.append(np.sqrt(np.average((loss - mean) ** 2, weights=n)))
+        self.usual, self.spread = np.zeros(len(self.languages)), np.zeros(len(self.languages))
 
     def _logs(self, keys: np.ndarray) -> np.ndarray:
         return np.stack([np.log(m.probabilities(keys)) for m in self.models] or [np.zeros(len(keys))], 1).astype(np.float32)
 
-    def losses(self, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Cross-entropy per character of each text under each language, in nats."""
+    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
+        """For each key the logarithm of its probability under each language."""
         at, known = _find(self.keys, keys)
         logs = self.logs[at]
         if not known.all():
             new, back = np.unique(keys[~known], return_inverse=True)
             logs[~known] = self._logs(new)[back]
+        return logs
+
+    def calibrate(self, moments: dict[str, tuple[float, float, float]]) -> None:
+        """Set what each language's own characters usually cost, from their number, the
+        sum of their losses and the sum of the squares."""
+        for i, name in enumerate(self.languages):
+            n, total, squares = moments[name]
+            self.usual[i] = total / n
+            self.spread[i] = np.sqrt(max(squares / n - self.usual[i] ** 2, 0.0))
+
+    def losses(self, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Cross-entropy per character of each text under each language, in nats."""
+        logs = self.log_probabilities(keys)
         lengths = np.diff(starts)
         sums = np.zeros((len(lengths), logs.shape[1]))
         some = lengths > 0
@@ -163,8 +170,7 @@ class LanguageModels:
         best = loss.argmin(1)
         lowest = loss[np.arange(len(best)), best]
         weight = np.exp(-(loss - lowest[:, None]) * np.minimum(lengths, SCORE_CHARACTERS)[:, None])
-        spread = np.array(self.spread)[best]
-        limit = np.array(self.usual)[best] + spread * (REJECT_SPREAD + REJECT_ERROR / np.sqrt(np.maximum(lengths, 1)))
+        limit = self.usual[best] + self.spread[best] * (REJECT_SPREAD + REJECT_ERROR / np.sqrt(np.maximum(lengths, 1)))
         names = [self.languages[b] if n else UNKNOWN for b, n in zip(best.tolist(), lengths.tolist(), strict=True)]
         return names, np.where(lengths > 0, 1 / weight.sum(1), 0.0), (lengths > 0) & (lowest <= limit)
 
@@ -189,22 +195,46 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     counts = (docs.select(text_col, lang_col).where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
               .mapInArrow(run, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist())
-    # How many n-grams each count has tells from which count on a language's fit.
+    # How many n-grams have counts of each size tells from which size on a language's
+    # fit. Sizes are a sixteenth of a doubling apart, so they are few however much is read.
+    size = F.floor(F.log2("n") * 16)
     least: dict[str, int] = {}
     room: dict[str, int] = {}
-    shares = counts.groupBy("lang", F.least("n", F.lit(10_000)).alias("n")).agg(F.count("*").alias("grams")).collect()
-    for row in sorted(shares, key=lambda r: -r.n):
+    sizes = counts.groupBy("lang", size.alias("size")).agg(F.count("*").alias("grams")).collect()
+    for row in sorted(sizes, key=lambda r: -r["size"]):
         room[row.lang] = room.get(row.lang, max_ngrams) - row.grams
         if room[row.lang] >= 0 or row.lang not in least:
-            least[row.lang] = row.n
+            least[row.lang] = row["size"]
     kept = F.lit(False)
-    for lang, n in least.items():
-        kept = kept | ((F.col("lang") == lang) & (F.col("n") >= n))
+    for lang, smallest in least.items():
+        kept = kept | ((F.col("lang") == lang) & (size >= smallest))
     table = counts.where(kept).toArrow()
-    counts.unpersist()
     langs = np.array(table["lang"].to_pylist(), object)
     grams, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    return LanguageModels({lang: (grams[langs == lang], n[langs == lang]) for lang in set(langs)})
+    models = LanguageModels({lang: (grams[langs == lang], n[langs == lang]) for lang in set(langs)})
+    models.calibrate(_own_losses(counts, models))
+    counts.unpersist()
+    return models
+
+
+def _own_losses(counts: DataFrame, models: LanguageModels) -> dict[str, tuple[float, float, float]]:
+    """For each language the number of its n-grams, the sum of their losses under its
+    model and that of the squares. All n-grams count, those too rare for the model too."""
+    shared = counts.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = np.array(batch.column("lang").to_pylist(), object)
+            keys, n = batch.column("gram").to_numpy().view(np.uint64), batch.column("n").to_numpy()
+            loss = -shared.value.log_probabilities(keys).astype(np.float64)
+            rows = [(lang, float(n[own].sum()), float(n[own] @ loss[own, i]), float(n[own] @ loss[own, i] ** 2))
+                    for i, lang in enumerate(shared.value.languages) if (own := langs == lang).any()]
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+    schema = pa.schema([("lang", pa.string()), ("n", pa.float64()), ("total", pa.float64()), ("squares", pa.float64())])
+    found = (counts.mapInArrow(run, "lang string, n double, total double, squares double")
+             .groupBy("lang").agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.sum("squares").alias("squares")))
+    return {row.lang: (row.n, row.total, row.squares) for row in found.collect()}
 
 
 def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -225,6 +225,16 @@ def test_languages_of_unseen_documents(spark, odd, none):
     assert {r.lang_pred for r in langid.identify(odd, langid.train(none)).collect()} == {"und"}
 
 
+def test_small_models_reject_other_languages_and_keep_their_own(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    models = langid.train(docs, max_ngrams=2000)
+    assert all(len(m.grams[-1][0]) <= 2000 for m in models.models)
+    kept = langid.keep_identified(docs, models)
+    assert kept.columns == docs.columns and kept.count() > 0.98 * docs.count()
+    foreign = ["Η γλώσσα αυτή δεν υπάρχει στα κείμενα. " * 5, "Ten tekst jest napisany w innym języku. " * 5, "bcdfg hjklm npqrs tvwxz " * 20]
+    assert langid.keep_identified(table(spark, foreign), models).count() == 0
+
+
 def test_kneser_ney_probabilities_sum_to_one():
     keys, _ = langid.character_keys(["abra cadabra abracadabra", "bar"])
     found, counts = np.unique(keys, return_counts=True)
