@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pitwall.llm.batches import cut_lineage, text_slices, texts
 
 SEED_WORDS = 5
-#: One seed in so many is used, chosen by its hash and so alike in all documents.
-SEED_STEP = 4
+#: Of so many neighbouring seeds the one with the smallest hash is used. About one in four
+#: is, alike in all documents, and any SEED_WINDOW + SEED_WORDS - 1 equal words hold one.
+SEED_WINDOW = 7
 #: Shortest passage in words, and the least share of its words that must align.
 MIN_WORDS, MIN_SIMILARITY = 40, 0.8
 #: Chains break at gaps longer than this many words, and pay for each word of a gap.
@@ -33,6 +34,13 @@ _FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(1, SEE
 _MATCH = ["seed", "id", "at", "source", "source_at"]
 
 
+def _smallest(seeds: np.ndarray) -> np.ndarray:
+    """Where the smallest of every ``SEED_WINDOW`` neighbouring seeds are."""
+    near = np.lib.stride_tricks.sliding_window_view(seeds, min(SEED_WINDOW, len(seeds)))
+    at = near.argmin(1) + np.arange(len(near))
+    return at[np.insert(at[1:] != at[:-1], 0, True)]
+
+
 def seeds_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the chosen seeds of a text, each once, and the word each begins at."""
     words = text.lower().split()
@@ -42,7 +50,7 @@ def seeds_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     n = len(words) - SEED_WORDS + 1
     seeds = sum(hashes[k:k + n] * factor for k, factor in enumerate(_FACTORS))
     seeds ^= seeds >> np.uint64(32)
-    chosen = np.flatnonzero(seeds % np.uint64(SEED_STEP) == 0)
+    chosen = _smallest(seeds)
     values, first = np.unique(seeds[chosen], return_index=True)
     return values, chosen[first]
 

@@ -169,6 +169,13 @@ def test_passages_survive_edits_and_name_an_earlier_holder(spark, odd, none):
     assert passages.shared_passages(none).count() == 0
 
 
+def test_any_eleven_equal_words_share_a_seed():
+    for i in range(200):
+        shared = " ".join(f"{w}{i}" for w in prose(i, 11).split())
+        a, b = (set(passages.seeds_of(f"{prose(s + i, 40)} {shared} {prose(s - i, 40)}")[0].tolist()) for s in (1000, 5000))
+        assert a & b & set(passages.seeds_of(shared)[0].tolist())
+
+
 def test_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(50):
