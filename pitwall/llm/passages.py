@@ -42,7 +42,10 @@ def _smallest(seeds: np.ndarray) -> np.ndarray:
 
 
 def seeds_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the chosen seeds of a text, each once, and the word each begins at."""
+    """Hashes of the chosen seeds of a text and the word each begins at.
+
+    Where a few words repeat over and over, a seed's hash also tells its turn. So such
+    runs align turn by turn, instead of each turn with the first one."""
     words = text.lower().split()
     if len(words) < SEED_WORDS:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -50,9 +53,12 @@ def seeds_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     n = len(words) - SEED_WORDS + 1
     seeds = sum(hashes[k:k + n] * factor for k, factor in enumerate(_FACTORS))
     seeds ^= seeds >> np.uint64(32)
-    chosen = _smallest(seeds)
-    values, first = np.unique(seeds[chosen], return_index=True)
-    return values, chosen[first]
+    at = _smallest(seeds)
+    order = np.argsort(seeds[at], kind="stable")
+    values, place = seeds[at[order]], np.arange(len(at))
+    again = np.insert((values[1:] == values[:-1]) & (np.diff(at[order]) <= MAX_GAP), 0, False)
+    turn = place - np.maximum.accumulate(np.where(again, 0, place))
+    return values + turn.astype(np.uint64) * _FACTORS[0], at[order]
 
 
 def _to_first(seed: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -74,7 +80,7 @@ def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = _to_first(seed, ids)
         # Matches among these texts are settled here, so that a seed of very many
         # documents sends one row per slice of the corpus, not one per document.
-        later = first != np.arange(len(first))
+        later = ids != ids[first]
         yield _rows([seed[~later], ids[~later], at[~later], pa.nulls(int((~later).sum()), pa.int64()), pa.nulls(int((~later).sum()), pa.int32())])
         yield _rows([ids[later], ids[later], at[later], ids[first[later]], at[first[later]]])
 
@@ -164,6 +170,8 @@ def _chain_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _chains(rows: pa.RecordBatch) -> pa.RecordBatch:
     ids, at, source, source_at = (rows.column(c).to_numpy().astype(np.int64) for c in _MATCH[1:])
+    order = np.lexsort((at, at - source_at, source, ids))
+    ids, at, source, source_at = ids[order], at[order], source[order], source_at[order]
     found: list[tuple[int, ...]] = []
     if len(ids):
         pair = np.insert((ids[1:] != ids[:-1]) | (source[1:] != source[:-1]), 0, True)
@@ -175,7 +183,7 @@ def _chains(rows: pa.RecordBatch) -> pa.RecordBatch:
         bounds = np.append(np.flatnonzero(pair[first]), len(first))
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             own = runs[begin:end]
-            if own[-1, 0] + own[-1, 2] - own[0, 0] >= MIN_WORDS // 2:
+            if (own[:, 0] + own[:, 2]).max() - own[:, 0].min() >= MIN_WORDS // 2:
                 spans = chain([tuple(r) for r in own.tolist()])
                 found += [(int(ids[first[begin]]), int(source[first[begin]]), *s) for s in spans if s[1] - s[0] >= MIN_WORDS // 2]
     columns = list(zip(*found, strict=True)) or [[]] * 6
@@ -253,8 +261,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns ``id, start, end`` (words, end exclusive), ``source, source_start,
     source_end`` and ``similarity``. Words are compared without case. Null and short
-    texts share nothing; rows without an id are left out. Each seed counts once in a
-    document, so stretches of one word repeated over and over are no passages.
+    texts share nothing; rows without an id are left out. A passage that a document holds
+    several times is returned at each place.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
@@ -264,7 +272,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Many documents may name one source. They share its stretches, which start and end
     # at round numbers, so a source sends each stretch once and never its whole text.
     step = F.lit(STRETCH_WORDS)
-    chains = cut_lineage(matches.repartition(tasks, "id").sortWithinPartitions("id", "source", "at")
+    chains = cut_lineage(matches.repartition(tasks, "id").sortWithinPartitions("id")
                          .mapInArrow(_chain_matches, ", ".join(f"{n} long" for n in _CHAIN))
                          .withColumn("first", F.greatest(F.lit(0), F.floor((F.col("source_start") - MAX_GAP) / step) * step))
                          .withColumn("last", F.ceil((F.col("source_end") + MAX_GAP) / step) * step))

@@ -176,6 +176,14 @@ def test_any_eleven_equal_words_share_a_seed():
         assert a & b & set(passages.seeds_of(shared)[0].tolist())
 
 
+def test_a_passage_is_found_at_each_place_of_a_document(spark):
+    run = " ".join(["again"] * 3000)
+    texts = [PASSAGE, " ".join([prose(11, 90), PASSAGE, prose(12, 70), PASSAGE, prose(13, 20)]), prose(14, 9) + " " + run, run]
+    found = sorted((r.id, r.start, r.end, r.source) for r in passages.shared_passages(table(spark, texts)).collect())
+    assert found[:2] == [(1, 90, 150, 0), (1, 220, 280, 0)]
+    assert [(i, s) for i, _, _, s in found[2:]] == [(3, 2)] and found[2][2] - found[2][1] > 2900
+
+
 def test_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(50):
