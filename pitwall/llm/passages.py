@@ -2,8 +2,10 @@
 
 Short word sequences (seeds) that a document shares with an earlier one are chained
 where they keep their order in both. Chains that pay for their gaps are aligned word by
-word. Each seed refers only to the first document known to hold it, so a passage of
-many documents gives each one link to an early holder, not one to every other.
+word. Each seed refers only to the first document that holds it, so a passage of many
+documents gives each one link to an early holder, not one to every other. Longer windows
+that begin with the seed refer to their own first holders. So a passage is found too if
+its parts stand in different earlier documents.
 """
 
 from __future__ import annotations
@@ -25,13 +27,20 @@ SEED_WORDS = 5
 SEED_WINDOW = 7
 #: Shortest passage in words, and the least share of its words that must align.
 MIN_WORDS, MIN_SIMILARITY = 40, 0.8
+#: Windows that look for holders of their own, in words from a seed on.
+WINDOWS = (MIN_WORDS // 2, MIN_WORDS)
 #: Chains break at gaps longer than this many words, and pay for each word of a gap.
 MAX_GAP, GAP_COST = 30, 0.25
 #: Sources are compared by stretches that begin and end at multiples of so many words.
 STRETCH_WORDS = 64
 
-_FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in range(1, SEED_WORDS + 1)]
-_MATCH = ["seed", "id", "at", "source", "source_at"]
+_FACTOR = 0x9E3779B97F4A7C15
+_FACTORS = [np.uint64(pow(_FACTOR, k, 1 << 64)) for k in range(1, SEED_WORDS + 1)]
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+_MATCH = ["id", "at", "source", "source_at", "words"]
+#: Where a seed stands, with hashes of the windows that begin there (0: the text ends before).
+#: The zeros of small numbers lie at both ends, where they compress best in a shuffle.
+_PLACE = np.dtype([("id", ">i8"), ("windows", "<u4", len(WINDOWS)), ("at", "<i4")])
 
 
 def _smallest(seeds: np.ndarray) -> np.ndarray:
@@ -41,14 +50,26 @@ def _smallest(seeds: np.ndarray) -> np.ndarray:
     return at[np.insert(at[1:] != at[:-1], 0, True)]
 
 
-def seeds_of(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the chosen seeds of a text and the word each begins at.
+def _window_hashes(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each place, hashes of the windows of words that begin there."""
+    sums = np.insert(np.cumsum(hashes * np.cumprod(np.full(len(hashes), _FACTOR, np.uint64))), 0, 0)
+    scale = np.cumprod(np.full(len(hashes), _INVERSE, np.uint64))[at]
+    found = np.zeros((len(at), len(WINDOWS)), np.uint32)
+    for column, words in enumerate(WINDOWS):
+        value = (sums[np.minimum(at + words, len(hashes))] - sums[at]) * scale
+        found[:, column] = np.where(at + words <= len(hashes), value >> np.uint64(32), 0)
+    return found
+
+
+def seeds_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the chosen seeds of a text, the word each begins at, and hashes of the
+    windows that begin there.
 
     Where a few words repeat over and over, a seed's hash also tells its turn. So such
     runs align turn by turn, instead of each turn with the first one."""
     words = text.lower().split()
     if len(words) < SEED_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, len(WINDOWS)), np.uint32)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     n = len(words) - SEED_WORDS + 1
     seeds = sum(hashes[k:k + n] * factor for k, factor in enumerate(_FACTORS))
@@ -58,47 +79,67 @@ def seeds_of(text: str) -> tuple[np.ndarray, np.ndarray]:
     values, place = seeds[at[order]], np.arange(len(at))
     again = np.insert((values[1:] == values[:-1]) & (np.diff(at[order]) <= MAX_GAP), 0, False)
     turn = place - np.maximum.accumulate(np.where(again, 0, place))
-    return values + turn.astype(np.uint64) * _FACTORS[0], at[order]
-
-
-def _to_first(seed: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For rows sorted by seed and id, the position of each seed's first row."""
-    return np.maximum.accumulate(np.where(np.insert(seed[1:] != seed[:-1], 0, True), np.arange(len(seed)), 0))
-
-
-def _rows(columns: Sequence[np.ndarray | pa.Array]) -> pa.RecordBatch:
-    return pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=_MATCH)
+    return values + turn.astype(np.uint64) * _FACTORS[0], at[order], _window_hashes(hashes, at[order])
 
 
 def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each seed of a slice of texts, with all its places there. So a seed of very
+    many documents sends one row per slice of the corpus, not one per document."""
     for part in text_slices(batches, "text"):
         found = [seeds_of(t) for t in texts(part.column("text"))]
-        ids = np.repeat(part.column("id").to_numpy(), [len(s) for s, _ in found])
-        seed, at = (np.concatenate(c) for c in zip(*found, strict=True))
-        order = np.lexsort((ids, seed))
-        seed, ids, at = seed[order].view(np.int64), ids[order], at[order].astype(np.int32)
-        first = _to_first(seed, ids)
-        # Matches among these texts are settled here, so that a seed of very many
-        # documents sends one row per slice of the corpus, not one per document.
-        later = ids != ids[first]
-        yield _rows([seed[~later], ids[~later], at[~later], pa.nulls(int((~later).sum()), pa.int64()), pa.nulls(int((~later).sum()), pa.int32())])
-        yield _rows([ids[later], ids[later], at[later], ids[first[later]], at[first[later]]])
+        ids = np.repeat(part.column("id").to_numpy(), [len(s) for s, *_ in found])
+        seed, at, windows = (np.concatenate(c) for c in zip(*found, strict=True))
+        order = np.argsort(seed, kind="stable")
+        seed, places = seed[order].view(np.int64), np.empty(len(seed), _PLACE)
+        places["id"], places["at"], places["windows"] = ids[order], at[order], windows[order]
+        first = np.flatnonzero(np.insert(seed[1:] != seed[:-1], 0, True)) if len(seed) else np.zeros(0, np.int64)
+        ends = (np.append(first, len(seed)) * _PLACE.itemsize).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(places.tobytes())])
+        yield pa.record_batch([pa.array(seed[first]), packed], names=["seed", "places"])
 
 
 def _match_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Refer rows sorted by seed and id to the first row of their seed."""
-    first_row = None
+    """Refer the places of rows sorted by seed to the first holders."""
+    held = None
     for batch in batches:
-        settled = batch.column("source").is_valid().to_numpy(zero_copy_only=False)
-        yield batch.filter(pa.array(settled))
-        seed, ids, at = (batch.column(c).to_numpy()[~settled] for c in _MATCH[:3])
-        if first_row:
-            seed, ids, at = (np.insert(c, 0, v) for c, v in zip((seed, ids, at), first_row, strict=True))
-        if len(seed):
-            first = _to_first(seed, ids)
-            later = ids != ids[first]
-            yield _rows([ids[later], ids[later], at[later], ids[first[later]], at[first[later]]])
-            first_row = tuple(c[first[-1]] for c in (seed, ids, at))
+        rows = pa.Table.from_batches(([held] if held else []) + [batch]).combine_chunks().to_batches()
+        if rows:
+            seed = rows[0].column("seed").to_numpy()
+            whole = int(np.searchsorted(seed, seed[-1]))
+            yield _first_holders(rows[0].slice(0, whole))
+            held = rows[0].slice(whole)
+    if held:
+        yield _first_holders(held)
+
+
+def _first_holders(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Matches of each place with the first holder of its seed and with those of its windows.
+    Where several of them are one place, the longest counts."""
+    column = rows.column("places")
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    places = np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(_PLACE) if len(column) else np.zeros(0, _PLACE)
+    seed = np.repeat(rows.column("seed").to_numpy(), np.diff(ends) // _PLACE.itemsize)
+    if len(seed):
+        start = np.insert(seed[1:] != seed[:-1], 0, True)
+        bounds = np.flatnonzero(start)
+        ids = places["id"].astype(np.int64)
+        shared = np.minimum.reduceat(ids, bounds) != np.maximum.reduceat(ids, bounds)
+        kept = shared[np.cumsum(start) - 1]
+        seed, places = seed[kept], places[kept]
+    order = np.lexsort((places["at"], places["id"], seed))
+    seed, places = seed[order], places[order]
+    ids, at, parts = places["id"].astype(np.int64), places["at"], []
+    longer = np.full(len(seed), -1)
+    for words, window in [*((w, places["windows"][:, c]) for c, w in enumerate(WINDOWS))][::-1] + [(SEED_WORDS, np.ones(len(seed), np.uint32))]:
+        order = np.lexsort((window, seed))
+        new = np.insert((np.diff(seed[order]) != 0) | (np.diff(window[order]) != 0), 0, True)[:len(seed)]
+        first = np.empty(len(seed), np.int64)
+        first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(seed)), 0))]
+        earlier = (window != 0) & (ids[first] != ids)
+        hit = np.flatnonzero(earlier & (first != longer))
+        longer = np.where(earlier, first, longer)
+        parts.append((ids[hit], at[hit], ids[first[hit]], at[first[hit]], np.full(len(hit), words, np.int32)))
+    return pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], names=_MATCH)
 
 
 class _Fenwick:
@@ -169,17 +210,20 @@ def _chain_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _chains(rows: pa.RecordBatch) -> pa.RecordBatch:
-    ids, at, source, source_at = (rows.column(c).to_numpy().astype(np.int64) for c in _MATCH[1:])
-    order = np.lexsort((at, at - source_at, source, ids))
-    ids, at, source, source_at = ids[order], at[order], source[order], source_at[order]
+    columns = [rows.column(c).to_numpy().astype(np.int64) for c in _MATCH]
+    order = np.lexsort((columns[1], columns[1] - columns[3], columns[2], columns[0]))
+    ids, at, source, source_at, words = (c[order] for c in columns)
     found: list[tuple[int, ...]] = []
     if len(ids):
         pair = np.insert((ids[1:] != ids[:-1]) | (source[1:] != source[:-1]), 0, True)
         # Matches at one distance from their sources and close together are one run.
-        cut = pair | np.insert((np.diff(at - source_at) != 0) | (np.diff(at) > MAX_GAP), 0, True)
+        line = pair | np.insert(np.diff(at - source_at) != 0, 0, True)
+        apart = np.cumsum(line) << 32
+        reach = np.maximum.accumulate(at + words + apart) - apart
+        cut = line | np.insert(at[1:] - reach[:-1] > MAX_GAP - SEED_WORDS, 0, True)
         first = np.flatnonzero(cut)
         last = np.append(first[1:], len(ids)) - 1
-        runs = np.stack([at[first], source_at[first], at[last] - at[first] + SEED_WORDS], 1)
+        runs = np.stack([at[first], source_at[first], reach[last] - at[first]], 1)
         bounds = np.append(np.flatnonzero(pair[first]), len(first))
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             own = runs[begin:end]
@@ -263,12 +307,15 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     source_end`` and ``similarity``. Words are compared without case. Null and short
     texts share nothing; rows without an id are left out. A passage that a document holds
     several times is returned at each place.
+
+    Equal stretches of ``MIN_WORDS + SEED_WINDOW - 1`` words are always found. An edited
+    passage can be missed if other earlier documents hold all of its unedited parts.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     named = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    kind = "seed long, id long, at int, source long, source_at int"
-    matches = (named.where("id is not null").mapInArrow(_find_seeds, kind)
-               .repartition(tasks, "seed").sortWithinPartitions("seed", "id").mapInArrow(_match_seeds, kind))
+    matches = (named.where("id is not null").mapInArrow(_find_seeds, "seed long, places binary")
+               .repartition(tasks, "seed").sortWithinPartitions("seed")
+               .mapInArrow(_match_seeds, "id long, at int, source long, source_at int, words int"))
     # Many documents may name one source. They share its stretches, which start and end
     # at round numbers, so a source sends each stretch once and never its whole text.
     step = F.lit(STRETCH_WORDS)

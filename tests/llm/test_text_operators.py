@@ -184,6 +184,15 @@ def test_a_passage_is_found_at_each_place_of_a_document(spark):
     assert [(i, s) for i, _, _, s in found[2:]] == [(3, 2)] and found[2][2] - found[2][1] > 2900
 
 
+def test_a_passage_whose_halves_stand_in_earlier_documents(spark):
+    words = PASSAGE.split()[:50]
+    halves = [prose(21, 30) + " " + " ".join(words[:25]), " ".join(words[25:]) + " " + prose(22, 30)]
+    docs = table(spark, [*halves, *(f"{prose(s, 60)} {' '.join(words)} {prose(s + 9, 60)}" for s in (23, 24, 25))])
+    for parts in (1, 5):
+        found = {(r.id, r.start, r.end, r.source) for r in passages.shared_passages(docs.repartition(parts, "doc_id")).collect()}
+        assert found == {(3, 60, 110, 2), (4, 60, 110, 2)}
+
+
 def test_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(50):
