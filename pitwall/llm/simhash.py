@@ -119,10 +119,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The row with the smallest id of every near-duplicate group, with all its columns."""
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    kept = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")
+    """The row with the smallest id of every near-duplicate group, with all its columns.
+
+    One row stays of each group, also where rows share an id or have none.
+    """
+    # Rows are told apart by numbers, which must not change when they are read again.
+    number = "row_number_" + "_".join(docs.columns)
+    numbered = cut_lineage(docs.withColumn(number, F.monotonically_increasing_id()))
+    rows = numbered.select(F.struct(F.col(id_col).isNull(), F.col(id_col), F.col(number).alias("number")).alias("row"), text_col)
+    groups = near_duplicate_groups(rows, "row", text_col, shingle_words, max_distance)
+    kept = groups.where("row = component_id").select(F.col("row.number").alias(number))
+    return numbered.join(kept, number, "left_semi").select(*[numbered[c] for c in docs.columns])
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -131,6 +131,12 @@ def test_simhash_links_at_one_bit_join_whole_chains(spark):
     assert {frozenset(r) for r in links} == {frozenset(p) for p in zip(chain, chain[1:])}
 
 
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    rows = [(1, PASSAGE), (1, PASSAGE), (1, prose(5, 90)), (None, prose(6, 90)), (None, prose(6, 90)), (None, PASSAGE), (2, prose(5, 90))]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, PASSAGE), (1, prose(5, 90)), (0, prose(6, 90))])
+
+
 def test_packing_is_gapless_and_tight(spark, odd, none):
     rows = packing.pack_pieces(packing.tokenized_pieces(odd, JSON, with_ids=True)).collect()
     reference = tokenizers.Tokenizer.from_file(JSON)
