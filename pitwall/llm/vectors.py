@@ -24,11 +24,14 @@ from pitwall.llm.components import connected_components
 
 MIN_COSINE = 0.9
 NEIGHBOURS = 8
-#: Random orders that the first lists are taken from, and signs that make up an order.
-ORDERS, ORDER_SIGNS = 6, 8
-LEAST_ROUNDS, MOST_ROUNDS = 2, 8
-#: Rounds go on until this share of an audited sample's links is found.
-AUDIT_RECALL, AUDIT_VECTORS = 0.99, 256
+#: Random orders that the first lists are taken from. Further orders add links alone.
+ORDERS = 6
+LEAST_ROUNDS, MOST_ROUNDS = 2, 12
+#: Rounds go on until audited vectors have found this share of their links on average.
+AUDIT_RECALL = 0.99
+#: The audited sample grows from the first size to the last until it holds so many linked
+#: vectors outside large groups, which are those of more links than SMALL_GROUP.
+AUDIT_SIZES, AUDIT_LINKED, SMALL_GROUP = (1024, 4096, 16384), 200, 100
 
 _BLOCK = 128
 _EDGES = "id long, other long, cosine double"
@@ -81,15 +84,24 @@ def _edge_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c) for c in columns], names=["id", "other", "cosine"])
 
 
-def _first_lists(units: DataFrame, seed: int, tasks: int) -> DataFrame:
-    """Candidates from one random order: by the signs of random projections, then along
-    another one. The order is dealt out in ranges, so no cell of the space is too full."""
+def _order_plan(rows: int, min_cosine: float) -> tuple[int, int]:
+    """How many signs make up an order, so that a cell holds half a block on average, and
+    how many orders bring a pair at ``min_cosine`` into one cell with 99% certainty."""
+    signs = min(30, max(8, int(np.ceil(np.log2(max(rows, 1) / (_BLOCK // 2))))))
+    together = (1 - np.arccos(np.clip(min_cosine, -1, 1)) / np.pi) ** signs
+    return signs, max(ORDERS, int(np.ceil(np.log(0.01) / np.log1p(-np.clip(together, 0.01, 0.99)))))
+
+
+def _first_lists(units: DataFrame, seed: int, tasks: int, signs: int, above: float = -1.5) -> DataFrame:
+    """Candidates nearer than ``above`` from one random order: by the signs of random
+    projections, then along another one. The order is dealt out in ranges, so no cell of
+    the space is too full."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 rows = _units(batch.column("unit"))
-                seen = rows @ np.random.default_rng(seed).normal(size=(rows.shape[1], ORDER_SIGNS + 1))
-                cell = (seen[:, 1:] > 0) @ (1 << np.arange(ORDER_SIGNS))
+                seen = rows @ np.random.default_rng(seed).normal(size=(rows.shape[1], signs + 1))
+                cell = (seen[:, 1:] > 0) @ (1 << np.arange(signs))
                 yield pa.record_batch([*batch.columns, pa.array(cell.astype(np.int32)), pa.array(seen[:, 0])],
                                       names=["id", "unit", "cell", "along"])
 
@@ -101,7 +113,7 @@ def _first_lists(units: DataFrame, seed: int, tasks: int) -> DataFrame:
             # Blocks overlap by half, so that neighbours in the order always meet.
             for start in range(0, max(len(ids) - _BLOCK // 2, 1), _BLOCK // 2):
                 some = slice(start, start + _BLOCK)
-                parts.append(_nearest(ids[some], vectors[some], np.full(len(ids[some]), -1.5), NEIGHBOURS))
+                parts.append(_nearest(ids[some], vectors[some], np.full(len(ids[some]), above), NEIGHBOURS))
             yield _edge_batch(parts)
             held = rows.slice(max(0, len(ids) - _BLOCK // 2))
 
@@ -154,11 +166,32 @@ def _descend(units: DataFrame, lists: DataFrame, tasks: int, growth: int, min_co
     return _shortened(lists.union(found), growth, min_cosine)
 
 
-def _audited_links(units: DataFrame, min_cosine: float) -> DataFrame:
-    """All links ``id, other`` of a small sample of vectors, by comparison with every row."""
-    sample = units.orderBy(F.xxhash64("id"), "id").limit(AUDIT_VECTORS).toArrow().combine_chunks()
-    ids = sample["id"].to_numpy()
-    queries = _units(sample["unit"].combine_chunks()) if len(ids) else np.zeros((0, 1))
+def _audited_links(units: DataFrame, min_cosine: float) -> tuple[DataFrame, bool]:
+    """All links ``id, other`` of a sample of linked vectors, by comparison with every row,
+    and whether the sample is large enough to judge by. Few are from large groups."""
+    for size in AUDIT_SIZES:
+        sample = units.orderBy(F.xxhash64("id"), "id").limit(size).toArrow().combine_chunks()
+        ids = sample["id"].to_numpy()
+        queries = _units(sample["unit"].combine_chunks()) if len(ids) else np.zeros((0, 1))
+
+        def count(batches: Iterator[pa.RecordBatch], queries: np.ndarray = queries) -> Iterator[pa.RecordBatch]:
+            links = np.zeros(len(queries), np.int64)
+            for batch in batches:
+                rows = _units(batch.column("unit")) if batch.num_rows else queries[:0]
+                for first in range(0, len(queries) if len(rows) else 0, 1024):
+                    links[first:first + 1024] += (rows @ queries[first:first + 1024].T >= min_cosine).sum(0)
+            found = np.flatnonzero(links)
+            yield pa.record_batch([pa.array(found), pa.array(links[found])], names=["query", "links"])
+
+        counted = units.mapInArrow(count, "query long, links long").groupBy("query").agg(F.sum("links").alias("links")).toArrow()
+        links = np.zeros(len(ids), np.int64)
+        links[counted["query"].to_numpy()] = counted["links"].to_numpy() - 1  # without itself
+        small = np.flatnonzero((links > 0) & (links <= SMALL_GROUP))
+        enough = len(small) >= AUDIT_LINKED or len(ids) < size
+        if enough:
+            break
+    chosen = np.concatenate((small, np.flatnonzero(links > SMALL_GROUP)[:32]))
+    ids, queries = ids[chosen], queries[chosen]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +199,17 @@ def _audited_links(units: DataFrame, min_cosine: float) -> DataFrame:
                 row, query = np.nonzero(_units(batch.column("unit")) @ queries.T >= min_cosine)
                 yield pa.record_batch([pa.array(ids[query]), batch.column("id").take(pa.array(row))], names=["id", "other"])
 
-    return cut_lineage(units.mapInArrow(run, "id long, other long").where("id <> other"))
+    return cut_lineage(units.mapInArrow(run, "id long, other long").where("id <> other")), enough
+
+
+def _recall(truth: DataFrame, groups: DataFrame) -> float:
+    """Which share of its links an audited vector has in its group, on average: the lower
+    of the averages inside and outside large groups."""
+    near, far = (groups.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("id", "other"))
+    share = F.avg(F.coalesce(F.col("of_id") == F.col("of_other"), F.lit(False)).cast("int"))
+    found = truth.join(near, "id", "left").join(far, "other", "left").groupBy("id").agg(F.count("*").alias("links"), share.alias("share"))
+    means = found.groupBy(F.col("links") > SMALL_GROUP).agg(F.avg("share").alias("share")).collect()
+    return min((m.share for m in means), default=1.0)
 
 
 def link_counts(units: DataFrame, groups: DataFrame, min_cosine: float) -> DataFrame:
@@ -237,25 +280,33 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     Returns one row per input row: ``id_col``, ``n_links``, ``component_id`` (the
     smallest id reachable through links, itself included) and ``kept``, true for the
     vector that gives the group its id. Vectors that can't be compared link with nothing.
+    Raises RuntimeError if an audited sample still misses links after all rounds.
     """
     tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     units = unit_vectors(vectors, id_col, vector_col)
-    edges = _first_lists(units, 0, tasks)
-    for seed in range(1, ORDERS):
-        edges = edges.union(_first_lists(units, seed, tasks))
+    signs, orders = _order_plan(units.count(), min_cosine)
+    linked = min_cosine - 1e-12
+    edges = _first_lists(units, 0, tasks, signs)
+    for seed in range(1, orders):
+        edges = edges.union(_first_lists(units, seed, tasks, signs, -1.5 if seed < ORDERS else linked))
     lists = _shortened(edges, 1, min_cosine)
-    truth = _audited_links(units, min_cosine)
+    truth, enough = _audited_links(units, min_cosine)
+    known = -1
     for turn in range(1, MOST_ROUNDS + 1):
         lists = _descend(units, lists, tasks, 1 << min(turn, 3), min_cosine)
         if turn < LEAST_ROUNDS:
             continue
         links = lists.where(F.col("cosine") >= min_cosine).select(F.col("id").alias("a"), F.col("other").alias("b"))
         groups = cut_lineage(connected_components(links))
-        near, far = (groups.select(F.col("node").alias(n), F.col("component").alias(f"of_{n}")) for n in ("id", "other"))
-        found = truth.join(near, "id", "left").join(far, "other", "left").agg(
-            F.count("*").alias("links"), F.count_if(F.col("of_id") == F.col("of_other")).alias("found")).first()
-        if found.found >= AUDIT_RECALL * found.links:
+        recall, before, known = _recall(truth, groups), known, groups.count()
+        # Where links are too rare to judge by, rounds go on until they link no more vectors.
+        if recall >= AUDIT_RECALL and (enough or known == before):
             break
+        for seed in range(orders, orders + ORDERS):
+            lists = lists.union(_first_lists(units, seed, tasks, signs, linked))
+        orders += ORDERS
+    else:
+        raise RuntimeError(f"near-duplicate vectors: {recall:.1%} of audited links found after {MOST_ROUNDS} rounds, too few or still growing")
     counts = link_counts(units, groups, min_cosine).join(groups.withColumnRenamed("node", "id"), "id")
     own = vectors.select(F.col(id_col), F.col(id_col).cast("bigint").alias("id")).join(counts, "id", "left")
     component = F.coalesce("component", "id")

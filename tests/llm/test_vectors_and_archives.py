@@ -43,6 +43,26 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.near_duplicate_vectors(table.filter("false")).count() == 0
 
 
+def test_separate_pairs_are_found_beside_a_large_group(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    single, hot = rng.normal(size=(12_000, 64)), rng.normal(size=64) + 0.02 * rng.normal(size=(6_000, 64))
+    twins = single[:600] + 0.4 * rng.normal(size=(600, 64))
+    rows = np.concatenate((single, hot, twins))
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    units = vectors.unit_vectors(table, "vec_id", "embedding")
+    truth, enough = vectors._audited_links(units, 0.9)
+    of = {r.id: r["count"] for r in truth.groupBy("id").count().collect()}
+    assert enough and sum(n <= vectors.SMALL_GROUP for n in of.values()) >= vectors.AUDIT_LINKED
+    group = {r.vec_id: r.component_id for r in vectors.near_duplicate_vectors(table).collect()}
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = np.flatnonzero((unit[:600] * unit[18_000:]).sum(1) >= 0.9)
+    assert len(linked) > 300 and np.mean([group[i] == group[18_000 + i] for i in linked.tolist()]) >= 0.99
+    monkeypatch.setattr(vectors, "_recall", lambda *_: 0.5)
+    monkeypatch.setattr(vectors, "MOST_ROUNDS", 2)
+    with pytest.raises(RuntimeError):
+        vectors.near_duplicate_vectors(table.limit(50))
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     long, short = "<p>" + "long text é " * 100, "<p>short"
     pages = [(1, "http://a.test/ü x", long, "c"), (2, None, long, "c"), (3, "http://b.test\n", short, "c"), (4, "u", short, "c"),
