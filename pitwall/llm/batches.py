@@ -46,6 +46,12 @@ def texts(column: pa.Array) -> list[str]:
     return pc.fill_null(column, "").to_pylist()
 
 
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of the stretches that begin at ``starts``, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Compute a table once and keep it in the cluster's shared checkpoint folder,
     so that later steps and lost executors read it instead of repeating its work."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import text_slices, utf8_buffer
+from pitwall.llm.batches import ragged, text_slices, utf8_buffer
 
 #: Words that a run has at least, and how often its period fits into it.
 MIN_WORDS, MIN_REPEATS = 24, 3
@@ -174,8 +174,7 @@ def _collapsed(part: pa.RecordBatch, text_col: str) -> tuple[pa.Array, pa.Array]
     kept = np.cumsum(dropped[:-1]) == 0
     row, begin, length = row[kept], begin[kept], length[kept] + 1
     ends = np.cumsum(length)
-    take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + length, length)
-    out = np.append(data, np.uint8(32))[take]
+    out = np.append(data, np.uint8(32))[ragged(begin, length)]
     out[ends - 1] = 32
     # The last word of a text has no space after it.
     last = np.flatnonzero(np.diff(row, append=-1))
