@@ -17,6 +17,7 @@ import functools
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,44 +36,47 @@ from pitwall.llm.tokens import load_encoding
 
 #: Text that is aligned together. Larger shares send fewer pairs but take more memory.
 SHARE_BYTES = 8 << 20
-#: Aligned words that a task remembers from one share to the next.
-KNOWN_WORDS = 200_000
 
 #: Before a space that follows other text; a lone space at the end stays with its word.
 _WORD_START = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+#: Words that tokenizers get in one text.
+_AT_ONCE = 2000
 
 
 class Aligned(NamedTuple):
-    """A word's tokens: how many of each tokenizer, the groups written out, and the linked
-    pairs, each as one number. ``groups`` is None if a tokenizer changes the word."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str | None
-    pairs: list[int]
-
-
-_CHANGED = Aligned(0, 0, 0, None, [])
-
-
-def link_tokens(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> Aligned:
-    """Group and link the tokens of two tokenizers by the bytes at which they end."""
-    pairs, groups, a_group, b_group = [], [], [], []
-    a = b = 0
-    while a < len(a_ids):
-        pairs.append(a_ids[a] << 32 | b_ids[b])
-        a_end, b_end = a_ends[a], b_ends[b]
-        if a_end <= b_end:
-            a_group.append(str(a_ids[a]))
-            a += 1
-        if b_end <= a_end:
-            b_group.append(str(b_ids[b]))
-            b += 1
-        if a_end == b_end:
-            groups.append(f"{','.join(a_group)}|{','.join(b_group)}")
-            a_group, b_group = [], []
-    return Aligned(len(a_ids), len(b_ids), len(groups), ";".join(groups), pairs)
+    """The tokens of some words, and their links.
+
+    ``written`` has the tokens in the order in which groups are written out: token id, then
+    one bit that says which tokenizer's it is, then one for its last of the group. ``pairs``
+    has linked tokens, two ids in one number. ``tokens`` and ``links`` say how many entries
+    of each are a word's; ``changed``, whether a tokenizer changes it."""
+
+    written: np.ndarray
+    tokens: np.ndarray
+    pairs: np.ndarray
+    links: np.ndarray
+    changed: np.ndarray
+
+
+def _joined(parts: list[Aligned]) -> Aligned:
+    none = np.zeros(0, np.int64)
+    return Aligned(*[np.concatenate([none, *p]) for p in zip(*parts, strict=True)]) if parts else Aligned(*[none] * 5)
+
+
+def link_tokens(a_ids: np.ndarray, a_ends: np.ndarray, b_ids: np.ndarray, b_ends: np.ndarray, words: np.ndarray) -> Aligned:
+    """Group and link two tokenizers' tokens by the bytes at which they end. Words end at
+    ``words``, where tokens of both do."""
+    a_starts, b_starts = (np.concatenate(([0], e[:-1])) for e in (a_ends, b_ends))
+    first, last = np.searchsorted(b_ends, a_starts, "right"), np.searchsorted(b_starts, a_ends)
+    pairs = np.repeat(a_ids, last - first) << 32 | b_ids[ragged(first, last - first)]
+    links = np.diff(np.searchsorted(np.repeat(a_ends, last - first), words, "right"), prepend=0)
+    cuts = np.intersect1d(a_ends, b_ends)
+    group = np.concatenate((2 * np.searchsorted(cuts, a_ends), 2 * np.searchsorted(cuts, b_ends) + 1))
+    order = np.argsort(group, kind="stable")
+    group = group[order]
+    written = np.concatenate((a_ids, b_ids))[order] << 2 | (group & 1) << 1 | (np.diff(group, append=-1) != 0)
+    tokens = np.diff(np.searchsorted(cuts[group >> 1], words, "right"), prepend=0)
+    return Aligned(written, tokens, pairs, links, np.zeros(len(words), np.int64))
 
 
 class Aligner:
@@ -83,54 +87,65 @@ class Aligner:
         self.bpe.encode_special_tokens = True
         special = self.bpe.get_added_tokens_decoder()
         bytes_of = load_encoding(bpe_path).decode_single_token_bytes
-        self.bpe_bytes = {i: bytes_of(i) for i in self.bpe.get_vocab().values() if i not in special}
+        self.bpe_bytes = [b"" if i in special else bytes_of(i) for i in range(self.bpe.get_vocab_size())]
         self.pieces = SentencePieceProcessor(model_file=piece_path)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.vocab_size())]
-        self.single = [self.pieces.is_byte(i) for i in range(len(names))]
+        self.single = np.array([self.pieces.is_byte(i) for i in range(len(names))])
         self.piece_bytes = [bytes([int(n[3:5], 16)]) if s else n.replace("▁", " ").encode()
                             for n, s in zip(names, self.single, strict=True)]
+        self.bpe_sizes, self.piece_sizes = (np.array([len(x) for x in v]) for v in (self.bpe_bytes, self.piece_bytes))
         # Byte-level BPE splits texts there before it merges anything.
         if any(re.search(r"[^\s▁]▁", n) for n in names):
             raise ValueError("a piece goes on past a word's end, so words can't be aligned one by one")
 
-    def _bpe_ends(self, word: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
-        at = range(len(word) + 1)
-        if not word.isascii():
-            at = np.cumsum([0] + [len(c.encode()) for c in word]).tolist()
-        ends, end = [], 0
-        for k, (token, (_, stop)) in enumerate(zip(ids, spans, strict=True)):
-            shared = k + 1 < len(spans) and spans[k + 1][0] < stop
-            end = end + len(self.bpe_bytes[token]) if shared else at[stop]
-            ends.append(end)
-        return ends
-
-    def align(self, words: list[str]) -> list[Aligned]:
-        """Align words, each of which begins with a space."""
-        found = []
-        coarse = self.pieces.encode([w[1:] for w in words], num_threads=1, return_type="proto")
-        for word, tokens, spans in zip(words, self.bpe.encode_batch(words, add_special_tokens=False), coarse, strict=True):
-            data, a_ids = word.encode(), tokens.ids
-            b_ids, b_ends, end = [], [], 0
-            for piece in spans.pieces:
-                # Spans leave out the space that the tokenizer itself puts in front.
-                end = end + 1 if self.single[piece.id] else piece.end + 1
-                b_ids.append(piece.id)
-                b_ends.append(end)
-            if b"".join([self.bpe_bytes.get(i, b"") for i in a_ids]) != data or b"".join([self.piece_bytes[i] for i in b_ids]) != data:
-                found.append(_CHANGED)
-            else:
-                found.append(link_tokens(a_ids, self._bpe_ends(word, a_ids, tokens.offsets), b_ids, b_ends))
-        return found
+    def _bpe_tokens(self, text: str, data: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+        tokens = self.bpe.encode(text, add_special_tokens=False)
+        if b"".join([self.bpe_bytes[i] for i in tokens.ids]) != data:
+            return None
+        ids, spans = np.array(tokens.ids), np.array(tokens.offsets)
+        ends = spans[:, 1]
+        if not text.isascii():
+            letters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+            ends = np.cumsum(np.concatenate(([0], 1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))))[ends]
+        # Of tokens that share a character only the last ends where the character does.
+        shared = np.append(spans[1:, 0] < spans[:-1, 1], False)
+        return ids, np.where(shared, np.cumsum(self.bpe_sizes[ids]), ends)
+
+    def _piece_tokens(self, text: str, data: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+        spans = [(p.id, p.end) for p in self.pieces.encode(text[1:], return_type="proto").pieces]
+        if b"".join([self.piece_bytes[i] for i, _ in spans]) != data:
+            return None
+        ids, ends = np.array(spans).T
+        # Spans leave out the space that the tokenizer itself puts in front.
+        return ids, np.where(self.single[ids], np.cumsum(self.piece_sizes[ids]), ends + 1)
+
+    def _align(self, words: list[str]) -> Aligned:
+        text = "".join(words)
+        data = text.encode()
+        a, b = self._bpe_tokens(text, data), self._piece_tokens(text, data)
+        if a and b:
+            return link_tokens(*a, *b, np.cumsum([len(w.encode()) for w in words]))
+        if len(words) == 1:
+            none = np.zeros(0, np.int64)
+            return Aligned(none, np.zeros(1, np.int64), none, np.zeros(1, np.int64), np.ones(1, np.int64))
+        half = len(words) // 2
+        return _joined([self._align(words[:half]), self._align(words[half:])])
+
+    def align(self, words: list[str]) -> Aligned:
+        """Align words, each of which begins with a space. What ends in white space can't
+        have another word after it, so it must come last."""
+        inner = next((i for i, w in enumerate(words) if w[-1].isspace()), len(words))
+        cuts = [*range(0, inner, _AT_ONCE), *range(inner, len(words) + 1)]
+        return _joined([self._align(words[i:j]) for i, j in pairwise(cuts) if i < j])
 
 
 @functools.lru_cache(maxsize=1)
-def load_aligner(bpe_path: str, piece_path: str) -> tuple[Aligner, dict[str, Aligned]]:
-    """The aligner of two vocabularies, and the words it has aligned in this process."""
-    return Aligner(bpe_path, piece_path), {}
+def load_aligner(bpe_path: str, piece_path: str) -> Aligner:
+    return Aligner(bpe_path, piece_path)
 
 
-def _packed(values: list[int] | np.ndarray) -> bytes:
-    return zstandard.compress(np.asarray(values, "<u4").tobytes(), 3)
+def _packed(values: list[int] | np.ndarray) -> pa.Array:
+    return pa.array([zstandard.compress(np.asarray(values, "<u4").tobytes(), 3)], pa.binary())
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -140,27 +155,49 @@ def _unpacked(data: bytes) -> np.ndarray:
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums of consecutive stretches of the given sizes."""
     ends = np.cumsum(sizes)
-    total = np.concatenate((np.zeros_like(values[:1]), np.cumsum(values, axis=0))) if len(values) else np.zeros((1, *values.shape[1:]), np.int64)
+    total = np.zeros((len(values) + 1, *values.shape[1:]), np.int64)
+    np.cumsum(values, axis=0, out=total[1:])
     return total[ends] - total[ends - sizes]
 
 
-def _packet(share: int, ids: pa.Array, split: list[list[str]], known: dict[str, Aligned], names: list[str]) -> pa.RecordBatch:
-    """One row for a share of documents: their words as numbers, what is known of each
-    word, and its token pairs with the number of documents that hold them."""
-    code: dict[str, int] = {}
-    lines = [[code.setdefault(w, len(code)) for w in words] if all(known[w].groups is not None for w in words) else [] for words in split]
-    aligned = [known[w] for w in code]
-    links = np.array([len(f.pairs) for f in aligned], np.int64)
-    pairs, place = np.unique(np.array([p for f in aligned for p in f.pairs], np.int64), return_inverse=True)
-    starts, documents = np.cumsum(links) - links, np.zeros(len(pairs), np.int64)
+def _packet(share: int, part: pa.RecordBatch, id_col: str, text_col: str, aligner: Aligner) -> list[pa.Array]:
+    """One row for a share of documents: their words as numbers, the tokens and links of each
+    distinct word, and the linked pairs with the number of documents that hold them."""
+    split = [_WORD_START.split(" " + t) if t else [] for t in texts(part.column(text_col))]
+    words = sorted({w for x in split for w in x}, key=lambda w: w[-1].isspace())
+    code = {w: i for i, w in enumerate(words)}
+    found = aligner.align(words)
+    lines = [np.fromiter(map(code.__getitem__, x), np.int64, len(x)) for x in split]
+    lines = [x[:0] if found.changed[x].any() else x for x in lines]
+    pairs, place = np.unique(found.pairs, return_inverse=True)
+    starts, documents = np.cumsum(found.links) - found.links, np.zeros(len(pairs), np.int64)
     for line in lines:
-        words = np.unique(np.array(line, np.int64))
-        documents[np.unique(place[ragged(starts[words], links[words])])] += 1
-    binary = [[len(x) for x in lines], [w for x in lines for w in x], [n for f in aligned for n in (f.n_a, f.n_b, f.n_groups)], links, place]
-    lists = [(ids, ids.type), ([f.groups or "" for f in aligned], pa.string()), (pairs, pa.int64()), (documents, pa.int64())]
-    return pa.record_batch([pa.array([share]), *[pa.array([_packed(x)], pa.binary()) for x in binary],
-                            *[pa.array([x.tolist() if isinstance(x, np.ndarray) else x], pa.list_(kind)) if not isinstance(x, pa.Array)
-                              else pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x, kind in lists]], names=names)
+        once = np.unique(line)
+        documents[np.unique(place[ragged(starts[once], found.links[once])])] += 1
+    ids = part.column(id_col)
+    flat = np.concatenate([np.zeros(0, np.int64), *lines])
+    return [pa.array([share]), *map(_packed, ([len(x) for x in lines], flat, found.tokens, found.written, found.links, place)),
+            pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids), pa.array([pairs]), pa.array([documents])]
+
+
+@functools.lru_cache(maxsize=8)
+def _written_forms(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text of every entry of ``Aligned.written`` below ``count``: bytes, starts, sizes."""
+    forms = [f"{i >> 2}{',|,;'[i & 3]}".encode() for i in range(count)]
+    sizes = np.array([len(f) for f in forms])
+    return np.frombuffer(b"".join(forms), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def _written_groups(written: np.ndarray, tokens: np.ndarray) -> pa.Array:
+    """The groups of documents as text, of which each has so many tokens."""
+    data, starts, sizes = _written_forms(1 << int(written.max(initial=0)).bit_length())
+    size = sizes[written]
+    text = data[ragged(starts[written], size)]
+    length = _sums(size, tokens)
+    # No semicolon follows the last group.
+    last = np.cumsum(length)[length > 0] - 1
+    ends = np.concatenate(([0], np.cumsum(length - (length > 0)))).astype(np.int32)
+    return pa.StringArray.from_buffers(len(tokens), pa.py_buffer(ends), pa.py_buffer(np.delete(text, last)))
 
 
 def align_tokenizers(docs: DataFrame, bpe_path: str, piece_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -179,39 +216,31 @@ def align_tokenizers(docs: DataFrame, bpe_path: str, piece_path: str, id_col: st
     result = pa.schema([(id_col, to_arrow_type(id_type)), *[(s, pa.int64()) for s in stats], ("groups", pa.string())])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, known = load_aligner(bpe_path, piece_path)
         share = TaskContext.get().partitionId() << 32
         for part in text_slices(batches, text_col, SHARE_BYTES):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            split = [_WORD_START.split(" " + t) if t else [] for t in texts(part.column(text_col))]
-            new = list({w for words in split for w in words if w not in known})
-            for first in range(0, len(new), 1000):
-                some = new[first:first + 1000]
-                known.update(zip(some, aligner.align(some), strict=True))
-            yield _packet(share, part.column(id_col), split, known, packets.names)
+            yield pa.record_batch(_packet(share, part, id_col, text_col, load_aligner(bpe_path, piece_path)), names=packets.names)
             share += 1
 
     def finish(packet: pa.Table, counted: pa.Table) -> pa.Table:
         if not packet.num_rows:
             return result.empty_table()
         row = {n: packet[n][0] for n in packet.column_names}
-        sizes, words, counts, links, place = (_unpacked(row[n].as_py()) for n in ("sizes", "words", "counts", "links", "place"))
+        sizes, words, tokens, written, links, place = (_unpacked(row[n].as_py()) for n in numbers)
         # Both are in the order of pairs.
         counted = counted.sort_by("pair")
         of_pair = np.stack([counted[n].to_numpy().astype(np.int64) for n in ("best", "documents")], axis=1)
-        of_word = np.concatenate((counts.reshape(-1, 3), links[:, None], _sums(of_pair[place], links)), axis=1)
-        groups, ids, ends, found = row["groups"].as_py(), row["ids"].values, np.cumsum(sizes), []
-        for first in range(0, len(sizes), 500):
-            own = sizes[first:first + 500]
+        kinds = np.stack([written & 2 == 0, written & 2 == 2, written & 3 == 3], axis=1)
+        of_word = np.concatenate((_sums(kinds, tokens), links[:, None], _sums(of_pair[place], links)), axis=1)
+        starts, ends, found = np.cumsum(tokens) - tokens, np.cumsum(sizes), []
+        for first in range(0, len(sizes), 200):
+            own = sizes[first:first + 200]
             some = words[ends[first] - own[0]:ends[first] - own[0] + own.sum()]
-            parts = iter([groups[w] for w in some.tolist()])
-            joined = [";".join([next(parts) for _ in range(n)]) for n in own.tolist()]
-            found.append(pa.record_batch([ids.slice(first, 500), *map(pa.array, _sums(of_word[some], own).T), pa.array(joined, pa.string())], schema=result))
+            groups = _written_groups(written[ragged(starts[some], tokens[some])], _sums(tokens[some], own))
+            found.append(pa.record_batch([row["ids"].values.slice(first, 200), *map(pa.array, _sums(of_word[some], own).T), groups], schema=result))
         return pa.Table.from_batches(found, result)
 
-    binary = ", ".join(f"{n} binary" for n in ("sizes", "words", "counts", "links", "place"))
-    packets = StructType.fromDDL(f"share long, {binary}, ids array<{id_type.simpleString()}>, groups array<string>, pairs array<long>, documents array<long>")
+    numbers = ["sizes", "words", "tokens", "written", "links", "place"]
+    packets = StructType.fromDDL(f"share long, {', '.join(f'{n} binary' for n in numbers)}, ids array<{id_type.simpleString()}>, pairs array<long>, documents array<long>")
     shares = cut_lineage(columns.mapInArrow(align, packets))
     held = shares.select("share", F.explode(F.arrays_zip("pairs", "documents")).alias("of")).select("share", F.col("of.pairs").alias("pair"), "of.documents")
     same_a = Window.partitionBy(F.shiftright("pair", 32))

@@ -49,6 +49,7 @@ def brute_force(texts):
 
 def test_alignment_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(alignment, "SHARE_BYTES", 200)
+    monkeypatch.setattr(alignment, "_AT_ONCE", 5)
     docs = spark.createDataFrame([(i, t, "clash", 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, groups string, share int")
     result = alignment.align_tokenizers(docs.repartition(3), *PATHS).orderBy("doc_id").collect()
     assert [tuple(r)[1:] for r in result] == brute_force(TEXTS)
