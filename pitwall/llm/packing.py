@@ -200,6 +200,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, share: int =
     return dealt.groupBy("share").applyInPandas(run, schema)
 
 
+def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
+                   capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Tokenize documents and pack them: ``tokenized_pieces`` with their ``input_ids``, each
+    with its ``sequence_id`` and ``offset``.
+
+    Only lengths are packed. The ids wait in the shared checkpoint folder and are joined to
+    their places, so no task holds more of them than it tokenizes at once. Null and empty
+    texts are a single token 0; repeated rows and ids are packed as pieces of their own; ties
+    are packed in any order; an empty table gives an empty one.
+    """
+    pieces = cut_lineage(tokenized_pieces(docs, tokenizer_path, id_col, text_col, capacity, with_ids=True)
+                         .withColumn("number", F.monotonically_increasing_id()))
+    places = pack_pieces(pieces.select("number", "start", "length", "ids_crc32"), capacity).select("number", "sequence_id", "offset")
+    return pieces.join(places, "number").drop("number")
+
+
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences. The
     tokenizer is ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR unless given."""
