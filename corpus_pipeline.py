@@ -15,10 +15,6 @@ from pitwall.llm import langid, packing, simhash, substrings, toxicity
 from pitwall.session import new_run_id, storage_root
 
 
-#: Pieces that one task packs together. They carry their token ids, so fewer fit.
-SHARE_PIECES = 8_000
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that a classifier learned from the labels table finds clean."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
@@ -43,7 +39,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and place them, with their ids, in training sequences."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_pieces(packing.tokenized_pieces(docs, path, with_ids=True), share=SHARE_PIECES)
+    return packing.pack_documents(docs, path)
 
 
 STAGES = [
