@@ -14,19 +14,20 @@ from __future__ import annotations
 
 import functools
 import sys
+import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.batches import text_slices, texts
+from pitwall.llm.batches import cut_lineage, text_slices, texts
 
 ORDER = 4
-#: Most n-grams a language's model keeps, the most frequent first. It bounds the
-#: model that every task loads; rarer n-grams are scored through shorter ones.
+#: Most n-grams of each length that a language's model stores, the most frequent first. It
+#: bounds what every task loads. All n-grams shape the model; those that are not stored are
+#: scored through shorter ones.
 MAX_NGRAMS = 300_000
 UNKNOWN = "und"
 #: A text is rejected when its cross-entropy exceeds its language's own by this
@@ -42,10 +43,11 @@ _BITS = np.uint64(16)
 
 @functools.cache
 def _letters() -> np.ndarray:
-    """For every code point its 16-bit character hash, 0 where it is no letter."""
+    """For every code point its 16-bit character hash, 0 where it is neither a letter nor a
+    mark, such as the vowel signs of Hindi and Thai."""
     table = np.zeros(sys.maxunicode + 1, np.uint64)
     for code in range(len(table)):
-        if chr(code).isalpha():
+        if unicodedata.category(chr(code))[0] in "LM":
             table[code] = (code ^ (code >> 16) * 0x9E5) & 0xFFFF or 1
     return table
 
@@ -77,34 +79,18 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-@dataclass
 class CharacterModel:
-    """One language: for each order the sorted n-grams with their discounted share,
-    and the sorted contexts with the weight that goes to the next shorter order."""
-
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
-    symbols: int
-
-    @classmethod
-    def fit(cls, keys: np.ndarray, counts: np.ndarray) -> CharacterModel:
-        """Interpolated Kneser-Ney from the counts of the longest n-grams: shorter
-        ones count the different characters seen before them, not their occurrences."""
-        grams, contexts = [], []
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order].astype(np.float64)
-        for n in range(ORDER, 0, -1):
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
-            context, first, group = np.unique(keys >> _BITS, return_index=True, return_inverse=True)
-            total, kinds = np.bincount(group, counts), np.bincount(group)
-            grams.append((keys, (counts - discount) / total[group]))
-            contexts.append((context, discount * kinds / total))
-            symbols = len(keys)
-            if n > 1:
-                keys, seen = np.unique(keys & np.uint64((1 << 16 * (n - 1)) - 1), return_counts=True)
-                counts = seen.astype(np.float64)
-        return cls(grams[::-1], contexts[::-1], symbols + 1)
+    """One language: for each order the sorted n-grams with their discounted share, and the
+    sorted contexts with the weight that goes to the next shorter order."""
+
+    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]], symbols: int) -> None:
+        self.grams, self.contexts, self.symbols = [], [], symbols
+        for keys, share in grams:
+            order = np.argsort(keys)
+            context, group = np.unique(keys[order] >> _BITS, return_inverse=True)
+            self.grams.append((keys[order], share[order]))
+            # Shorter n-grams get what the stored ones leave.
+            self.contexts.append((context, np.maximum(1 - np.bincount(group, share[order]), 1e-12)))
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
         """The probability of each key's last character after those before it."""
@@ -119,27 +105,12 @@ class CharacterModel:
 
 
 class LanguageModels:
-    """The models of all languages, with the log-probabilities of every n-gram that
-    any of them has seen worked out once."""
-
-    def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
-        self.languages = sorted(counts)
-        self.models = [CharacterModel.fit(*counts[name]) for name in self.languages]
-        self.keys = np.unique(np.concatenate([counts[name][0] for name in self.languages] or [np.zeros(0, np.uint64)]))
-        self.logs = self._logs(self.keys)
-        self.usual, self.spread = np.zeros(len(self.languages)), np.zeros(len(self.languages))
-
-    def _logs(self, keys: np.ndarray) -> np.ndarray:
-        return np.stack([np.log(m.probabilities(keys)) for m in self.models] or [np.zeros(len(keys))], 1).astype(np.float32)
+    """The models of all languages, and what text of each usually costs under its own."""
 
-    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """For each key the logarithm of its probability under each language."""
-        at, known = _find(self.keys, keys)
-        logs = self.logs[at]
-        if not known.all():
-            new, back = np.unique(keys[~known], return_inverse=True)
-            logs[~known] = self._logs(new)[back]
-        return logs
+    def __init__(self, models: dict[str, CharacterModel]):
+        self.languages = sorted(models)
+        self.models = [models[name] for name in self.languages]
+        self.usual, self.spread = np.zeros(len(self.languages)), np.zeros(len(self.languages))
 
     def calibrate(self, moments: dict[str, tuple[float, float, float]]) -> None:
         """Set what each language's own characters usually cost, from their number, the
@@ -151,12 +122,12 @@ class LanguageModels:
 
     def losses(self, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Cross-entropy per character of each text under each language, in nats."""
-        logs = self.log_probabilities(keys)
+        different, back = np.unique(keys, return_inverse=True)
         lengths = np.diff(starts)
-        sums = np.zeros((len(lengths), logs.shape[1]))
+        sums = np.zeros((len(lengths), len(self.models)))
         some = lengths > 0
-        if some.any():
-            sums[some] = np.add.reduceat(logs, starts[:-1][some], axis=0, dtype=np.float64)
+        for i, model in enumerate(self.models if some.any() else []):
+            sums[some, i] = np.add.reduceat(np.log(model.probabilities(different))[back], starts[:-1][some])
         return -sums / np.maximum(lengths, 1)[:, None]
 
     def predict(self, values: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -171,8 +142,41 @@ class LanguageModels:
         lowest = loss[np.arange(len(best)), best]
         weight = np.exp(-(loss - lowest[:, None]) * np.minimum(lengths, SCORE_CHARACTERS)[:, None])
         limit = self.usual[best] + self.spread[best] * (REJECT_SPREAD + REJECT_ERROR / np.sqrt(np.maximum(lengths, 1)))
-        names = [self.languages[b] if n else UNKNOWN for b, n in zip(best.tolist(), lengths.tolist(), strict=True)]
-        return names, np.where(lengths > 0, 1 / weight.sum(1), 0.0), (lengths > 0) & (lowest <= limit)
+        read = np.array([any(map(str.isalpha, v)) for v in values])
+        names = [self.languages[b] if r else UNKNOWN for b, r in zip(best.tolist(), read.tolist(), strict=True)]
+        return names, np.where(read, 1 / weight.sum(1), 0.0), read & (lowest <= limit)
+
+
+def _shares(counts: DataFrame) -> DataFrame:
+    """``lang, size, gram, n, share, symbols``: interpolated Kneser-Ney shares of the n-grams of
+    all lengths, from the counts of the longest. Shorter ones count the different characters
+    seen before them, not their occurrences."""
+    level = counts.select("lang", F.lit(ORDER).alias("size"), "gram", "n")
+    every = level
+    for size in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1))
+        level = level.groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n")).select("lang", F.lit(size).alias("size"), "gram", "n")
+        every = every.union(level)
+    every = cut_lineage(every.withColumn("context", F.shiftrightunsigned("gram", 16)))
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discounts = every.groupBy("lang", "size").agg(F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5).alias("discount"))
+    symbols = every.where("size = 1").groupBy("lang").agg((F.count("*") + 1).alias("symbols"))
+    contexts = every.groupBy("lang", "size", "context").agg(F.sum("n").alias("total"))
+    return (every.join(contexts, ["lang", "size", "context"]).join(discounts, ["lang", "size"]).join(symbols, "lang")
+            .select("lang", "size", "gram", "n", ((F.col("n") - F.col("discount")) / F.col("total")).alias("share"), "symbols"))
+
+
+def _most_frequent(shares: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` n-grams of each language and length.
+
+    How many n-grams have counts of each size tells from which size on they fit. Sizes are
+    a sixteenth of a doubling apart, so they are few however much is read."""
+    step = F.floor(F.log2("n") * 16)
+    sizes = shares.groupBy("lang", "size", step.alias("step")).agg(F.count("*").alias("grams"))
+    larger = Window.partitionBy("lang", "size").orderBy(F.desc("step"))
+    fits = (F.sum("grams").over(larger) <= most) | (F.row_number().over(larger) == 1)
+    least = sizes.withColumn("fits", fits).where("fits").groupBy("lang", "size").agg(F.min("step").alias("least"))
+    return shares.join(least, ["lang", "size"]).where(step >= F.col("least"))
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
@@ -181,6 +185,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
     Every task adds up its own rows first, so a language that holds most of the
     corpus is no hot key. Only the models' own bounded tables reach the driver.
+    Without a text that has a language there are no models.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text_col, _SLICE_BYTES):
@@ -192,43 +197,32 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                 yield pa.record_batch([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)),
                                        pa.array(counts)], names=["lang", "gram", "n"])
 
-    counts = (docs.select(text_col, lang_col).where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-              .mapInArrow(run, "lang string, gram long, n long")
-              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist())
-    # How many n-grams have counts of each size tells from which size on a language's
-    # fit. Sizes are a sixteenth of a doubling apart, so they are few however much is read.
-    size = F.floor(F.log2("n") * 16)
-    least: dict[str, int] = {}
-    room: dict[str, int] = {}
-    sizes = counts.groupBy("lang", size.alias("size")).agg(F.count("*").alias("grams")).collect()
-    for row in sorted(sizes, key=lambda r: -r["size"]):
-        room[row.lang] = room.get(row.lang, max_ngrams) - row.grams
-        if room[row.lang] >= 0 or row.lang not in least:
-            least[row.lang] = row["size"]
-    kept = F.lit(False)
-    for lang, smallest in least.items():
-        kept = kept | ((F.col("lang") == lang) & (size >= smallest))
-    table = counts.where(kept).toArrow()
-    langs = np.array(table["lang"].to_pylist(), object)
-    grams, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    models = LanguageModels({lang: (grams[langs == lang], n[langs == lang]) for lang in set(langs)})
-    models.calibrate(_own_losses(counts, models))
-    counts.unpersist()
+    counts = cut_lineage(docs.select(text_col, lang_col).where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+                         .mapInArrow(run, "lang string, gram long, n long")
+                         .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    stored = _most_frequent(_shares(counts), max_ngrams).select("lang", "size", "gram", "share", "symbols").toArrow()
+    lang, size = np.array(stored["lang"].to_pylist(), object), stored["size"].to_numpy()
+    grams, share, symbols = stored["gram"].to_numpy().view(np.uint64), stored["share"].to_numpy(), stored["symbols"].to_numpy()
+    models = LanguageModels({name: CharacterModel([(grams[own], share[own]) for own in ((lang == name) & (size == n) for n in range(1, ORDER + 1))],
+                                                  int(symbols[lang == name][0])) for name in set(lang)})
+    if models.languages:
+        models.calibrate(_own_losses(counts, models))
     return models
 
 
 def _own_losses(counts: DataFrame, models: LanguageModels) -> dict[str, tuple[float, float, float]]:
     """For each language the number of its n-grams, the sum of their losses under its
-    model and that of the squares. All n-grams count, those too rare for the model too."""
+    model and that of the squares. All n-grams count, those that are not stored too."""
     shared = counts.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = np.array(batch.column("lang").to_pylist(), object)
+            langs, rows = np.array(batch.column("lang").to_pylist(), object), []
             keys, n = batch.column("gram").to_numpy().view(np.uint64), batch.column("n").to_numpy()
-            loss = -shared.value.log_probabilities(keys).astype(np.float64)
-            rows = [(lang, float(n[own].sum()), float(n[own] @ loss[own, i]), float(n[own] @ loss[own, i] ** 2))
-                    for i, lang in enumerate(shared.value.languages) if (own := langs == lang).any()]
+            for lang, model in zip(shared.value.languages, shared.value.models, strict=True):
+                own = langs == lang
+                loss = -np.log(model.probabilities(keys[own]))
+                rows.append((lang, float(n[own].sum()), float(n[own] @ loss), float(n[own] @ loss**2)))
             yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
     schema = pa.schema([("lang", pa.string()), ("n", pa.float64()), ("total", pa.float64()), ("squares", pa.float64())])
@@ -258,7 +252,11 @@ def identify(docs: DataFrame, models: LanguageModels, id_col: str = "doc_id", te
 
 
 def keep_identified(docs: DataFrame, models: LanguageModels, text_col: str = "text") -> DataFrame:
-    """The rows whose text reads like one of the languages, with all their columns."""
+    """The rows whose text reads like one of the languages, with all their columns.
+
+    Raises ValueError if there are rows but no models to judge them by."""
+    if not models.languages and not docs.isEmpty():
+        raise ValueError("no document has both a text and a language, so none can be identified")
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -258,21 +259,41 @@ def test_languages_of_unseen_documents(spark, odd, none):
 def test_small_models_reject_other_languages_and_keep_their_own(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     models = langid.train(docs, max_ngrams=2000)
-    assert all(len(m.grams[-1][0]) <= 2000 for m in models.models)
+    assert all(len(keys) <= 2000 for m in models.models for keys, _ in m.grams)
     kept = langid.keep_identified(docs, models)
     assert kept.columns == docs.columns and kept.count() > 0.98 * docs.count()
     foreign = ["Η γλώσσα αυτή δεν υπάρχει στα κείμενα. " * 5, "Ten tekst jest napisany w innym języku. " * 5, "bcdfg hjklm npqrs tvwxz " * 20]
     assert langid.keep_identified(table(spark, foreign), models).count() == 0
 
 
-def test_kneser_ney_probabilities_sum_to_one():
-    keys, _ = langid.character_keys(["abra cadabra abracadabra", "bar"])
-    found, counts = np.unique(keys, return_counts=True)
-    model = langid.CharacterModel.fit(found, counts)
-    symbols = np.unique(found & np.uint64(0xFFFF))
-    context = (found[5] >> np.uint64(16)) << np.uint64(16)
-    total = model.probabilities(context | symbols).sum() + model.probabilities(np.array([context | np.uint64(0x7777)])).sum()
-    assert total == pytest.approx(1, abs=0.02)
+def test_kneser_ney_models_equal_plain_counting(spark, none):
+    words = ["abra cadabra abracadabra", "bar", "कि की रद्द", "\u0e17\u0e35\u0e48"]
+    docs = table(spark, words)
+    model, small = (langid.train(docs, max_ngrams=n).models[0] for n in (10**6, 9))
+    counts = dict(zip(*(x.tolist() for x in np.unique(langid.character_keys(words)[0], return_counts=True)), strict=True))
+    for size in range(langid.ORDER, 0, -1):
+        once, twice = (sum(n == k for n in counts.values()) for k in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        totals = Counter()
+        for key, n in counts.items():
+            totals[key >> 16] += n
+        shares = {key: pytest.approx((n - discount) / totals[key >> 16]) for key, n in counts.items()}
+        keys, share = model.grams[size - 1]
+        assert dict(zip(keys.tolist(), share.tolist(), strict=True)) == shares
+        # A model with little room stores fewer n-grams, with the same shares.
+        keys, share = small.grams[size - 1]
+        assert 0 < len(keys) < len(shares) and all(shares[k] == v for k, v in zip(keys.tolist(), share.tolist(), strict=True))
+        counts = Counter(key & (1 << 16 * (size - 1)) - 1 for key in counts)
+    symbols = model.grams[0][0]
+    for some in (model, small):
+        for context in model.contexts[-1][0] << np.uint64(16):
+            unseen = some.probabilities(np.array([context | np.uint64(0x7777)]))[0]
+            missing = some.symbols - len(symbols)
+            assert some.probabilities(context | symbols).sum() + missing * unseen == pytest.approx(1)
+    assert langid.character_keys(["कि"])[1].tolist() == [0, 3]
+    with pytest.raises(ValueError, match="no document"):
+        langid.keep_identified(docs, langid.train(none))
+    assert langid.keep_identified(none, langid.train(none)).count() == 0
 
 
 def test_toxic_documents_of_unseen_labels(spark, odd, none):
