@@ -31,6 +31,14 @@ MIN_WORDS, MIN_SIMILARITY = 40, 0.8
 WINDOWS = (MIN_WORDS // 2, MIN_WORDS)
 #: Chains break at gaps longer than this many words, and pay for each word of a gap.
 MAX_GAP, GAP_COST = 30, 0.25
+#: Shortest chain of seeds, in words, that is compared word by word. Edits leave chains much
+#: shorter than the passages that they belong to.
+CHAIN_WORDS = 12
+#: A passage goes on past changed words until they outweigh the equal ones beyond its end by
+#: this much; a changed word weighs EDIT_COST equal ones.
+MOST_BEHIND, EDIT_COST = 6.0, 1.5
+#: Longer passages are aligned by parts of about so many words.
+PART_WORDS = 4096
 #: Sources are compared by stretches that begin and end at multiples of so many words.
 STRETCH_WORDS = 64
 
@@ -227,9 +235,9 @@ def _chains(rows: pa.RecordBatch) -> pa.RecordBatch:
         bounds = np.append(np.flatnonzero(pair[first]), len(first))
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             own = runs[begin:end]
-            if (own[:, 0] + own[:, 2]).max() - own[:, 0].min() >= MIN_WORDS // 2:
+            if (own[:, 0] + own[:, 2]).max() - own[:, 0].min() >= CHAIN_WORDS:
                 spans = chain([tuple(r) for r in own.tolist()])
-                found += [(int(ids[first[begin]]), int(source[first[begin]]), *s) for s in spans if s[1] - s[0] >= MIN_WORDS // 2]
+                found += [(int(ids[first[begin]]), int(source[first[begin]]), *s) for s in spans if s[1] - s[0] >= CHAIN_WORDS]
     columns = list(zip(*found, strict=True)) or [[]] * 6
     return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id", "source", "start", "end", "source_start", "source_end"])
 
@@ -247,15 +255,64 @@ def common_words(a: list[str], b: list[str]) -> int:
     return len(a) - open_places.bit_count()
 
 
+def _cut(a: list[str], b: list[str]) -> tuple[int, int]:
+    """Where to part two texts: after the last equal seed of their first ``PART_WORDS``
+    words, of several the one that lies most alike in both."""
+    last = min(PART_WORDS, len(a)), min(PART_WORDS, len(b))
+    places: dict[tuple[str, ...], list[int]] = {}
+    for j in range(last[1] // 2, last[1] - SEED_WORDS + 1):
+        places.setdefault(tuple(b[j:j + SEED_WORDS]), []).append(j)
+    for i in range(last[0] - SEED_WORDS, last[0] // 2, -1):
+        if found := places.get(tuple(a[i:i + SEED_WORDS])):
+            return i + SEED_WORDS, min(found, key=lambda j: abs(i - j)) + SEED_WORDS
+    return last
+
+
+def aligned_words(a: list[str], b: list[str]) -> int:
+    """How many words of two texts align, in their order. Long texts are parted at equal
+    seeds, so the time grows with their length and not with its square."""
+    count = i = j = 0
+    while i < len(a) and j < len(b):
+        while a[i:i + PART_WORDS] == b[j:j + PART_WORDS] and i < len(a):
+            count, i, j = count + len(a[i:i + PART_WORDS]), i + PART_WORDS, j + PART_WORDS
+        some, other = a[i:i + PART_WORDS], b[j:j + PART_WORDS]
+        if len(a) - i > PART_WORDS or len(b) - j > PART_WORDS:
+            end, other_end = _cut(some, other)
+            some, other = some[:end], other[:other_end]
+        count, i, j = count + common_words(some, other), i + len(some), j + len(other)
+    return count
+
+
+def _reach(a: list[str], b: list[str]) -> tuple[int, int]:
+    """How far the beginnings of two texts belong together. After a changed, added or missing
+    word they go on where two words in a row are equal again."""
+    i = j = 0
+    value = best = 0.0
+    reached = 0, 0
+    while i < len(a) and j < len(b) and value > best - MOST_BEHIND:
+        if a[i] == b[j]:
+            i, j, value = i + 1, j + 1, value + 1
+            if value > best:
+                best, reached = value, (i, j)
+            continue
+        steps = ((1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2))
+        more, other = next((s for s in steps if a[i + s[0]:i + s[0] + 2] == b[j + s[1]:j + s[1] + 2]), (1, 1))
+        i, j, value = i + more, j + other, value - EDIT_COST * max(more, other)
+    return reached
+
+
 def align(words: list[str], start: int, end: int, source: list[str], source_start: int, source_end: int) -> tuple[int, int, int, int, float]:
-    """Lengthen a chain's spans while the words beside them are equal, and measure which
-    share of both spans' words align."""
+    """Lengthen a chain's spans both ways while the words beside them belong together, and
+    measure which share of both spans' words align."""
     while start and source_start and words[start - 1] == source[source_start - 1]:
         start, source_start = start - 1, source_start - 1
     while end < len(words) and source_end < len(source) and words[end] == source[source_end]:
         end, source_end = end + 1, source_end + 1
+    before, source_before = _reach(words[max(0, start - PART_WORDS):start][::-1], source[max(0, source_start - PART_WORDS):source_start][::-1])
+    after, source_after = _reach(words[end:end + PART_WORDS], source[source_end:source_end + PART_WORDS])
+    start, source_start, end, source_end = start - before, source_start - source_before, end + after, source_end + source_after
     a, b = words[start:end], source[source_start:source_end]
-    return start, end, source_start, source_end, 2 * common_words(a, b) / (len(a) + len(b))
+    return start, end, source_start, source_end, 2 * aligned_words(a, b) / (len(a) + len(b))
 
 
 _ALIGNED = "id long, start int, end int, source long, source_start int, source_end int, similarity double"

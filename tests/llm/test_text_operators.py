@@ -200,6 +200,31 @@ def test_a_passage_whose_halves_stand_in_earlier_documents(spark):
         assert found == {(3, 60, 110, 2), (4, 60, 110, 2)}
 
 
+@pytest.mark.parametrize(("words", "edits"), [(50, 5), (60, 9)])
+def test_edited_passages_are_found(spark, words, edits):
+    rng, rows = random.Random(words), []
+    text = lambda n: [f"w{rng.randrange(30_000)}" for _ in range(n)]
+    for i in range(0, 1000, 2):
+        passage = text(words)
+        rows.append((i, " ".join(text(60) + passage + text(60))))
+        for place in rng.sample(range(words), edits):
+            passage[place] = "edited"
+        rows.append((i + 1, " ".join(text(40) + passage + text(60))))
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Nothing but the passage itself belongs together.
+    assert all(r.id == r.source + 1 and r.start >= 38 and r.end <= 42 + words for r in found)
+    assert len({r.id for r in found}) >= 0.9 * 500
+
+
+def test_long_texts_align_in_proportion_to_their_length():
+    same = ["again"] * 1_000_000
+    assert passages.align(same, 500, 900_000, same, 500, 900_000) == (0, 1_000_000, 0, 1_000_000, 1.0)
+    rng = random.Random(8)
+    text = [f"w{rng.randrange(30_000)}" for _ in range(20_000)]
+    shorter = [w for w in text if rng.random() > 0.1]
+    assert passages.aligned_words(text, shorter) == len(shorter)
+
+
 def test_longest_common_subsequence():
     rng = random.Random(2)
     for _ in range(50):
