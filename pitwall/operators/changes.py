@@ -110,20 +110,61 @@ def insert_missing(spark: SparkSession, table: str, source: DataFrame,
     append_table(src.join(existing, list(keys), "left_anti"), table, partition_by)
 
 
+def earlier_rows(table: str) -> str:
+    """The table that keeps partitions of ``table`` as they were before a change."""
+    return f"{table}_earlier"
+
+
+def latest_version(spark: SparkSession, table: str) -> int:
+    """How many changes of a table have kept the rows that they replaced."""
+    if not spark.catalog.tableExists(earlier_rows(table)):
+        return 0
+    return spark.table(earlier_rows(table)).agg(F.max("version")).first()[0] + 1
+
+
+def _keep_partitions(spark: SparkSession, table: str, partition_by: str, values: list) -> None:
+    if values:
+        version = F.lit(latest_version(spark, table)).cast("int")
+        rows = in_partitions(spark.table(table), partition_by, values).withColumn("version", version)
+        append_table(rows, earlier_rows(table), ["version", partition_by])
+
+
+def read_version(spark: SparkSession, table: str, version: int, partition_by: str) -> DataFrame:
+    """A table as it was after ``version`` changes that kept what they replaced.
+
+    Only the partitions that later changes touched are read from what they kept, all others
+    from the table itself. Changes made without keeping anything can't be told apart.
+    """
+    target = spark.table(table)
+    if not 0 <= version <= latest_version(spark, table):
+        raise ValueError(f"{table} has no version {version}")
+    if version == latest_version(spark, table):
+        return target
+    kept = spark.table(earlier_rows(table)).filter(F.col("version") >= version)
+    # One row per partition comes to the driver.
+    first = {r[0]: r[1] for r in kept.groupBy(partition_by).agg(F.min("version")).collect()}
+    rows = in_partitions(target, partition_by, [v for v in touched_partitions(target, partition_by) if v not in first])
+    for number in sorted(set(first.values())):
+        own = in_partitions(kept.filter(F.col("version") == number), partition_by, [v for v, n in first.items() if n == number])
+        rows = rows.unionByName(own.select(*target.columns))
+    return rows
+
+
 def update_where(spark: SparkSession, table: str, predicate: Column,
                  assignments: Mapping[str, Column], staging_root: str,
-                 partition_by: str | None = None) -> None:
+                 partition_by: str | None = None, keep_earlier: bool = False) -> None:
     """Assign expressions where the predicate holds (null counts as false).
 
     All assignments read the old row. Only partitions holding a matching row
-    are rewritten.
+    are rewritten. With ``keep_earlier``, which needs a partition column, these are kept as
+    they were, so that ``read_version`` can read the state before the change.
     """
     target = spark.table(table)
     types = {f.name: f.dataType for f in target.schema.fields}
     hit = holds(predicate)
     if partition_by:
-        scope = in_partitions(target, partition_by,
-                               touched_partitions(target.filter(hit), partition_by))
+        touched = touched_partitions(target.filter(hit), partition_by)
+        scope = in_partitions(target, partition_by, touched)
     else:
         scope = target
     updated = scope.select(*[
@@ -132,6 +173,8 @@ def update_where(spark: SparkSession, table: str, predicate: Column,
         for c in target.columns])
     with Staging(spark, staging_root) as staging:
         staged = staging.stage(updated, "update")
+        if keep_earlier:
+            _keep_partitions(spark, table, partition_by, touched)
         if partition_by:
             replace_partitions(staged, table, partition_by)
         else:
@@ -139,11 +182,11 @@ def update_where(spark: SparkSession, table: str, predicate: Column,
 
 
 def delete_where(spark: SparkSession, table: str, predicate: Column, staging_root: str,
-                 partition_by: str | None = None) -> None:
+                 partition_by: str | None = None, keep_earlier: bool = False) -> None:
     """Remove rows where the predicate holds; a null outcome keeps the row.
 
     Only partitions holding a matching row are rewritten, and partitions the
-    delete empties are dropped.
+    delete empties are dropped. ``keep_earlier`` works as for ``update_where``.
     """
     target = spark.table(table)
     hit = holds(predicate)
@@ -152,6 +195,8 @@ def delete_where(spark: SparkSession, table: str, predicate: Column, staging_roo
             touched = touched_partitions(target.filter(hit), partition_by)
             kept = staging.stage(in_partitions(target, partition_by, touched).filter(~hit),
                                  "delete")
+            if keep_earlier:
+                _keep_partitions(spark, table, partition_by, touched)
             replace_partitions(kept, table, partition_by)
             remaining = set(touched_partitions(kept, partition_by))
             drop_partitions(spark, table, partition_by,

@@ -193,31 +193,30 @@ def refresh_mart(run: Run, source: Deliveries, file_date: str, backlog: bool = F
         touched = delivered_blocks(source, [file_date] if not backlog else dates)
         results = in_partitions(results, RACE_BLOCK, touched)
     if backlog:
-        # Every race version with the deliveries it was current in, and the
-        # dimensions as delivered up to the backlog's last delivery.
+        # The dimensions as delivered up to the backlog's last delivery.
         results = _only(results.filter(F.col("file_date") <= F.lit(file_date)), dates)
-        races = race_versions(run, source, file_date)
         dims = {name: shape(FEEDS[name], source.snapshot(name, file_date), run.data_source,
                             run.load_time, file_date=file_date)
                 for name in ("drivers", "constructors", "circuits")}
     else:
-        # Only this delivery's rows; its races as now loaded (latest up to D).
         results = results.filter(F.col("file_date") == F.lit(file_date))
-        races = (spark.table(lake.processed("races"))
-                 .withColumn("race_valid_from", F.lit(""))
-                 .withColumn("race_valid_to", F.lit(None).cast("string")))
         dims = {name: spark.table(lake.processed(name))
                 for name in ("drivers", "constructors", "circuits")}
+    # The races table may already hold a later delivery's corrections, so each result
+    # meets the race as it was known when the result was delivered.
+    races = race_versions(run, source, file_date)
     mart = marts.race_results_incremental(
         results, races, dims["drivers"], dims["constructors"], dims["circuits"],
         run.load_time)
     table = lake.presentation("race_results")
     keys = ["race_id", "driver_id"]
-    # A correction may name an unknown driver, team, race or circuit. It then has no
-    # mart row, and the row of the result it corrects must go.
-    unmatched = results.select(*keys, "file_date", RACE_BLOCK).join(mart.select(*keys), keys, "left_anti")
-    upsert(spark, table, with_race_block(mart), keys, lake.staging, RACE_BLOCK,
-           sequence="file_date", gone=unmatched)
+    with Staging(spark, lake.staging) as staging:
+        # Joined once: the upsert and the search for results without a match read this.
+        mart = staging.stage(with_race_block(mart), "mart")
+        # A correction may name an unknown driver, team, race or circuit. It then has no
+        # mart row, and the row of the result it corrects must go.
+        unmatched = results.select(*keys, "file_date", RACE_BLOCK).join(mart.select(*keys), keys, "left_anti")
+        upsert(spark, table, mart, keys, lake.staging, RACE_BLOCK, sequence="file_date", gone=unmatched)
     return table
 
 

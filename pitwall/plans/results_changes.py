@@ -34,16 +34,18 @@ def loaded_results(spark: SparkSession, tables_dir: str, upto: str | None = None
 
 
 def rescore_top_ten(spark: SparkSession, table: str, staging_root: str) -> None:
-    """Points of every top-ten finish become 11 minus its position; others unchanged."""
+    """Points of every top-ten finish become 11 minus its position; others unchanged. The
+    state before can be read as an earlier version."""
     update_where(spark, table, F.col("position") <= 10,
                  {"points": uniform_score("position")}, staging_root,
-                 partition_by=FEEDS["results"].partition_by)
+                 partition_by=FEEDS["results"].partition_by, keep_earlier=True)
 
 
 def delete_outside_points(spark: SparkSession, table: str, staging_root: str) -> None:
-    """Delete results placed worse than tenth; unclassified rows stay."""
+    """Delete results placed worse than tenth; unclassified rows stay. The state before can
+    be read as an earlier version."""
     delete_where(spark, table, F.col("position") > 10, staging_root,
-                 partition_by=FEEDS["results"].partition_by)
+                 partition_by=FEEDS["results"].partition_by, keep_earlier=True)
 
 
 def update_points_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,35 @@ def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("seasons_ranked_first", F.coalesce("seasons_ranked_first", F.lit(0)).cast("bigint")))
 
 
+def championship_lead_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who led the season's driver standings after every race, and by how many points.
+
+    Points are never negative, so a driver's total only grows. The best total so far is then
+    a running maximum over the races, and nobody has to be paired with races they missed.
+    """
+    dates = inc.races_as_of(DeliveredTables(spark, tables_dir), None).select(F.col("raceId").alias("race_id"), "date")
+    race, in_order = ["race_year", "race_id"], ["date", "race_id"]
+    so_far = Window.partitionBy("race_year", "driver_id").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = incremental_mart(spark, tables_dir).join(dates, "race_id").select(
+        *race, "date", "driver_id", "driver_name", F.sum("points").over(so_far).alias("points"), F.sum("wins").over(so_far).alias("wins"))
+    # Equal points go to more wins, then to the lower id. Null is below every number.
+    standing = F.struct("points", "wins", (-F.col("driver_id")).alias("low_id"), "driver_name")
+    season = Window.partitionBy("race_year").orderBy(*in_order)
+    led = (totals.groupBy(*race, "date").agg(F.max(standing).alias("best"))
+           .withColumn("leader", F.max("best").over(season.rowsBetween(Window.unboundedPreceding, 0)))
+           .withColumn("before", F.lag("leader").over(season))
+           .withColumn("lead_changed", F.coalesce(F.col("before.low_id") != F.col("leader.low_id"), F.lit(False))))
+    others = (totals.join(led.select(*race, "leader"), race).filter(F.col("driver_id") != -F.col("leader.low_id"))
+              .groupBy(*race).agg(F.max("points").alias("other")))
+    # While one driver leads, the best rival is the leader before or scored since then.
+    reign = Window.partitionBy("race_year", "reign").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, 0)
+    rival = F.max(F.greatest("other", F.when(F.col("lead_changed"), F.col("before.points")))).over(reign)
+    return (led.join(others, race, "left")
+            .withColumn("reign", F.sum(F.col("lead_changed").cast("int")).over(season.rowsBetween(Window.unboundedPreceding, 0)))
+            .select(*race, (-F.col("leader.low_id")).alias("leader_id"), F.col("leader.driver_name").alias("leader_name"),
+                    F.col("leader.points").alias("leader_points"), (F.col("leader.points") - rival).alias("lead_points"), "lead_changed"))
+
+
 def results_missing_from_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded results that have no mart row, and which of their driver, team, race or
     circuit is unknown."""

@@ -1,6 +1,6 @@
 """Plain SQL statements of reports over the racing tables after all deliveries."""
 
-from pitwall.plans.full_load_sql import RESULTS_AFTER_ALL_DELIVERIES_SQL
+from pitwall.plans.full_load_sql import LATEST_RACES_SQL, RESULTS_AFTER_ALL_DELIVERIES_SQL
 from pitwall.plans.refresh_sql import DRIVER_STANDINGS_INCREMENTAL_SQL, RACE_RESULTS_INCREMENTAL_SQL
 
 DRIVER_CAREER_SUMMARY_SQL = f"""
@@ -33,3 +33,20 @@ SELECT raceId AS race_id, driverId AS driver_id, CAST(stint AS INTEGER) AS stint
        max(lap) AS last_lap, count(*) AS laps, avg(milliseconds) AS mean_lap_ms
 FROM numbered GROUP BY ALL
 """
+
+# Every driver is paired with every race of the season.
+CHAMPIONSHIP_LEAD_HISTORY_SQL = f"""
+WITH m AS (SELECT m.*, l.date FROM ({RACE_RESULTS_INCREMENTAL_SQL}) m JOIN ({LATEST_RACES_SQL}) l ON l.raceId = m.race_id),
+     totals AS (SELECT r.race_year, r.race_id, r.date, m.driver_id, max(m.driver_name) AS name,
+                       CAST(sum(m.points) AS DOUBLE) AS points, sum(m.wins) AS wins
+                FROM (SELECT DISTINCT race_year, race_id, date FROM m) r
+                JOIN m ON m.race_year = r.race_year AND (m.date, m.race_id) <= (r.date, r.race_id)
+                GROUP BY ALL),
+     placed AS (SELECT *, row_number() OVER (PARTITION BY race_year, race_id
+                                             ORDER BY points DESC NULLS LAST, wins DESC, driver_id) AS place FROM totals)
+SELECT a.race_year, a.race_id, a.driver_id AS leader_id, a.name AS leader_name, a.points AS leader_points,
+       a.points - b.points AS lead_points,
+       coalesce(a.driver_id <> lag(a.driver_id) OVER (PARTITION BY a.race_year ORDER BY a.date, a.race_id), false) AS lead_changed
+FROM placed a LEFT JOIN placed b ON b.race_year = a.race_year AND b.race_id = a.race_id AND b.place = 2
+WHERE a.place = 1
+"""

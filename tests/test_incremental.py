@@ -1,5 +1,9 @@
+import os
+
 from conftest import assert_same_rows, rows_of_spark
+from pyspark.sql import functions as F
 
+from pitwall.operators.changes import earlier_rows, latest_version, read_version
 from pitwall.plans import refresh, results_changes
 from pitwall.plans import refresh_sql as rsql
 from pitwall.plans.context import Run
@@ -66,3 +70,41 @@ def test_changes_twice_change_nothing(spark, small_dir):
     once = rows_of_spark(spark.table(table))
     results_changes.delete_outside_points(spark, table, run.lake.staging)
     assert rows_of_spark(spark.table(table)) == once
+
+
+def test_an_older_delivery_loaded_again_keeps_the_names_of_its_time(spark, small_dir, tmp_path):
+    for name in os.listdir(small_dir):
+        if name != "races.parquet":
+            os.symlink(f"{small_dir}/{name}", tmp_path / name)
+    races = spark.read.parquet(f"{small_dir}/races.parquet")
+    dates = DeliveredTables(spark, small_dir).dates()
+    # Made up for the test: the last delivery renames every race.
+    renamed = races.withColumn("name", F.lit("Renamed")).withColumn("file_date", F.lit(dates[-1]))
+    races.unionByName(renamed).write.parquet(str(tmp_path / "races.parquet"))
+    source, run = DeliveredTables(spark, str(tmp_path)), Run.start(spark)
+    again = source.dates(("results",))[0]
+    for date in (again, dates[-1]):
+        refresh.load_delivery(run, source, date)
+        refresh.refresh_presentation(run, source, date)
+    mart = lambda: rows_of_spark(spark.table(run.lake.presentation("race_results")).drop("created_date"))
+    before = mart()
+    refresh.load_delivery(run, source, again)
+    refresh.refresh_presentation(run, source, again)
+    assert before and mart() == before
+
+
+def test_changes_in_place_leave_earlier_versions(spark, medium_dir):
+    run = results_changes.loaded_results(spark, medium_dir)
+    table, block = run.lake.processed("results"), "race_block"
+    # Only one block is changed by the deletion below.
+    states = [rows_of_spark(spark.table(table))]
+    results_changes.rescore_top_ten(spark, table, run.lake.staging)
+    states.append(rows_of_spark(spark.table(table)))
+    last = spark.table(table).agg(F.max(block)).first()[0]
+    results_changes.delete_where(spark, table, F.col(block) == last, run.lake.staging, block, keep_earlier=True)
+    states.append(rows_of_spark(spark.table(table)))
+    assert latest_version(spark, table) == 2 and states[0] != states[1] != states[2]
+    for version, rows in enumerate(states):
+        assert rows_of_spark(read_version(spark, table, version, block)) == rows
+    kept = spark.table(earlier_rows(table)).filter("version = 1").select(block).distinct().collect()
+    assert [r[0] for r in kept] == [last]

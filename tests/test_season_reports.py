@@ -9,6 +9,11 @@ def test_career_summary_and_stints_match_sql(spark, medium_dir):
     assert_same_rows(season_reports.stint_pace(spark, medium_dir), medium_dir, sql.STINT_PACE_SQL)
 
 
+def test_championship_leads_match_sql(spark, medium_dir, odd_dir):
+    for folder in (medium_dir, odd_dir):
+        assert_same_rows(season_reports.championship_lead_history(spark, folder), folder, sql.CHAMPIONSHIP_LEAD_HISTORY_SQL)
+
+
 def test_missing_results_are_those_without_a_mart_row(spark, medium_dir, odd_dir):
     for folder in (medium_dir, odd_dir):
         missing = season_reports.results_missing_from_mart(spark, folder).select("race_id", "driver_id")
