@@ -43,7 +43,7 @@ def _byte_values() -> np.ndarray:
     return np.random.default_rng(7).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     steps = [np.full(size, base, np.uint64) for base in (_BASE, _INVERSE)]
     for step in steps:
@@ -231,14 +231,19 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Rows with one id count as one document and should hold one text. Rows without an id
     repeat nothing and are repeated by nothing. Null and short texts repeat nothing.
     """
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    named = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    found = cut_lineage(named.where("id is not null").mapInArrow(_cut, _FOUND)
+    return _spans(docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")))
+
+
+def _spans(named: DataFrame) -> DataFrame:
+    """``repeated_spans`` of rows with an ``id`` and a ``text``. Other columns travel with
+    the texts: a caller that joins the same rows with the spans shares their one shuffle."""
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = cut_lineage(named.where("id is not null").select("id", "text").mapInArrow(_cut, _FOUND)
                         .repartition(tasks, "meeting").sortWithinPartitions("meeting", "whole", "id", "start")
                         .mapInArrow(_compare, _FOUND))
     by_text = lambda rows: rows.groupBy("id").agg(F.collect_list("row").alias("found"))
     unsettled = by_text(found.where("periodic").select("id", F.struct("meeting", "id", "start", "strings").alias("row")))
-    sorted_out = (named.join(unsettled, "id", "left").select("text", "found")
+    sorted_out = (named.join(unsettled, "id", "left")
                   .mapInArrow(_texts_to_compare, "meeting long, id long, start int, segment binary")
                   .repartition(tasks, "meeting").sortWithinPartitions("meeting")
                   .mapInArrow(_sort, "id long, start int, strings int"))
@@ -267,10 +272,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pa.array([kept_bytes(t.as_py(), s.as_py())[0].decode("utf-8", "ignore") if s.is_valid else t.as_py()
                          for t, s in zip(column, spans, strict=True)], pa.string())
 
-    spans = repeated_spans(docs, id_col, text_col).select(F.col("id").alias("repeating_id"), F.col("spans").alias("repeating_spans"))
-    joined = docs.join(spans, docs[id_col].cast("bigint") == spans["repeating_id"], "left")
-    kept = F.arrow_udf(run, StringType())(docs[text_col], spans["repeating_spans"]).alias(text_col)
-    return joined.select(*[kept if c == text_col else docs[c] for c in docs.columns])
+    others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c != text_col}
+    named = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text"), *[docs[c].alias(n) for c, n in others.items()])
+    kept = F.arrow_udf(run, StringType())("text", "spans")
+    return named.join(_spans(named), "id", "left").select(*[(kept if c == text_col else F.col(others[c])).alias(c) for c in docs.columns])
 
 
 def repetition_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
