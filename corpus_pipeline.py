@@ -32,8 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut text that repeats earlier text out of the documents."""
-    return substrings.without_repeats(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut text that repeats earlier text out of the documents, and count their characters
+    (``n_chars``) anew. The old counts are dropped first: a column that only one of the
+    stage's two joins needs would keep them from sharing one shuffle of the texts."""
+    n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return substrings.without_repeats(docs.drop("n_chars")).withColumn("n_chars", n_chars).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
