@@ -37,7 +37,7 @@ REJECT_SPREAD, REJECT_ERROR = 0.6, 5.0
 #: Confidence is given as if this many characters had been read, however many were.
 SCORE_CHARACTERS = 25
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 512 << 10
 _BITS = np.uint64(16)
 
 

@@ -32,7 +32,7 @@ LENGTH = 100
 #: Length of the short strings whose smallest hash stands for a string.
 SEED_LENGTH = 40
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 512 << 10
 _SORT_BYTES = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
