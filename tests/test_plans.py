@@ -2,10 +2,10 @@
 
 import re
 
-from pitwall.operators.tables import overwrite_table
+from pitwall.operators.tables import overwrite_table, session_setting
 from pitwall.plans import analysis, circuit_races, full_load, marts
 from pitwall.plans.context import Run
-from pitwall.plans.processed import full_processed
+from pitwall.plans.processed import full_processed, without_refused
 from pitwall.sources.deliveries import DeliveredTables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -62,3 +62,13 @@ def test_season_filter_prunes_season_partitions(spark, small_dir):
 def test_reports_aggregate_partially_before_the_shuffle(spark, small_dir):
     plan = plan_of(analysis.pit_stop_summary(spark, small_dir))
     assert plan.count("HashAggregate") >= 2 or "ObjectHashAggregate" in plan, plan
+
+
+def test_laps_are_never_shuffled_by_delivery(spark):
+    """The first delivery brings nearly all laps, which would meet in one task."""
+    laps = spark.createDataFrame([(1, 1, 90, "d1"), (1, 2, 91, "d1"), (1, 1, 95, "d2"), (1, 1, 96, "d2")],
+                                 "race_id long, lap int, milliseconds int, file_date string")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        kept = without_refused(laps, ["race_id", "lap"])
+        assert "hashpartitioning(file_date" not in plan_of(kept)
+        assert sorted(r.milliseconds for r in kept.collect()) == [90, 91]
