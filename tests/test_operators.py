@@ -3,6 +3,7 @@
 All names, ids and values below are made up for the test.
 """
 
+import time
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pitwall.operators.changes import (
     update_where,
     upsert,
 )
-from pitwall.operators.dedupe import conflicting_keys, keep_one_per_key
+from pitwall.operators.dedupe import conflict_details, conflicting_keys, keep_one_per_key
 from pitwall.operators.tables import overwrite_table
 from pitwall.plans.context import Run
 
@@ -111,6 +112,29 @@ def test_conflicts_ignore_identical_repeats_and_compare_nulls(spark):
     assert sorted(r.k for r in conflicting_keys(df, ["k"]).collect()) == [2]
 
 
+def test_conflicts_are_counted_in_one_shuffle(spark):
+    df = spark.createDataFrame([(1, "x"), (1, "x"), (2, "x"), (2, "y"), (2, "y"), (None, "x"), (None, "y")],
+                               "k bigint, v string")
+    found = conflict_details(df, ["k"])
+    assert [tuple(r) for r in found.collect()] == [(2, 3, 2)]
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+
+
+def test_a_write_leaves_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files() -> set[str]:
+        files = blocks.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    table_with(spark, [(i, 1, 1.0, "d1", i % 3) for i in range(100)])
+    wait_until = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < wait_until:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+
+
 def test_merge_with_audit_stamps_and_never_matches_null_ids(spark):
     target = spark.createDataFrame([(1, "A", None, None), (None, "N", None, None)],
                                    "id bigint, name string, created timestamp, "
