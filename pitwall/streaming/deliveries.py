@@ -30,16 +30,16 @@ def delivery_stream(run: Run, source: LandedFeeds, feed: str,
                     files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     """A streaming DataFrame of a feed's delivery files, each row with its ``file_date``."""
     spec = FEEDS[feed]
+    folder = source.feed_folder(feed)
     reader = (run.spark.readStream.schema(f"{spec.schema}, file_date STRING")
               .options(**spec.options)
               .option("pathGlobFilter", spec.file_pattern or "*")
               .option("maxFilesPerTrigger", files_per_batch)
-              .option("basePath", f"{source.root}/{feed}")
+              .option("basePath", folder)
               .format(spec.fmt))
     if spec.fmt == "csv":
-        return keep_empty_text(reader.option("emptyValue", EMPTY_MARKER)
-                               .load(f"{source.root}/{feed}"))
-    return reader.load(f"{source.root}/{feed}")
+        return keep_empty_text(reader.option("emptyValue", EMPTY_MARKER).load(folder))
+    return reader.load(folder)
 
 
 def _drain(stream: DataFrame, checkpoint: str, apply_batch) -> None:
