@@ -25,7 +25,7 @@ from pitwall.operators.changes import (
     upsert,
 )
 from pitwall.operators.dedupe import conflict_details, conflicting_keys, keep_one_per_key
-from pitwall.operators.tables import overwrite_table
+from pitwall.operators.tables import overwrite_table, session_setting
 from pitwall.plans.context import Run
 
 SCHEMA = "race_id bigint, driver_id bigint, points double, file_date string, blk bigint"
@@ -168,3 +168,17 @@ def test_column_functions(spark):
     assert [r.mean for r in out] == [1.01, 0.33, 0.67, 1.01, 0.0]
     assert out[0].blk == 1
     assert out[0].md5 == "900150983cd24fb0d6963f7d28e17f72"
+
+
+def test_rows_of_a_race_stay_together_while_repeats_are_dropped(spark):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("if(id % 40 = 7, null, id % 40) AS race_id", "id % 400 AS driver_id", "id AS version")
+    order = [F.col("version").desc()]
+    apart = keep_one_per_key(rows, ["race_id", "driver_id"], order)
+    near = keep_one_per_key(rows, ["race_id", "driver_id"], order, near="race_id")
+    assert sorted(near.collect(), key=str) == sorted(apart.collect(), key=str)
+    with_task = near.withColumn("task", F.spark_partition_id())
+    # Spark would merge so few rows into one task.
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = {r.race_id: r.tasks for r in with_task.groupBy("race_id").agg(F.countDistinct("task").alias("tasks")).collect()}
+    # Rows without a race match nothing and needn't meet.
+    assert tasks.pop(None) > 1 and set(tasks.values()) == {1}

@@ -1,12 +1,13 @@
 """Physical plans: filters and column pruning reach the scan, no Python in the hot path."""
 
+import gzip
 import re
 
 from pitwall.operators.tables import overwrite_table, session_setting
 from pitwall.plans import analysis, circuit_races, full_load, marts
 from pitwall.plans.context import Run
 from pitwall.plans.processed import full_processed, without_refused
-from pitwall.sources.deliveries import DeliveredTables
+from pitwall.sources.deliveries import DeliveredTables, LandedFeeds
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -72,3 +73,15 @@ def test_laps_are_never_shuffled_by_delivery(spark):
         kept = without_refused(laps, ["race_id", "lap"])
         assert "hashpartitioning(file_date" not in plan_of(kept)
         assert sorted(r.milliseconds for r in kept.collect()) == [90, 91]
+
+
+def test_compressed_deliveries_are_read_like_plain_ones(spark, tmp_path):
+    plain, packed = (tmp_path / "lap_times" / f"file_date=2024-03-{day}" for day in ("04", "11"))
+    for folder in (plain, packed):
+        folder.mkdir(parents=True)
+    (plain / "lap_times_split_1.csv").write_text("1,1,1,1,1:30.000,90000\n")
+    (packed / "lap_times_split_1.csv.gz").write_bytes(gzip.compress(b"2,1,1,1,1:31.000,91000\n"))
+    (packed / "lap_times_split_1.csv.bak").write_text("3,1,1,1,1:32.000,92000\n")
+    source = LandedFeeds(spark, str(tmp_path))
+    assert sorted((r.raceId, r.file_date) for r in source.raw("lap_times").collect()) == [(1, "2024-03-04"), (2, "2024-03-11")]
+    assert [r.milliseconds for r in source.delivery("lap_times", "2024-03-11").collect()] == [91000]
