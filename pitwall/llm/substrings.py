@@ -21,11 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pitwall.llm.batches import cut_lineage, text_slices, utf8_buffer
+from pitwall.llm.batches import cut_lineage, ragged, text_slices, utf8_buffer
 from pitwall.llm.suffix_sort import sort_suffixes
 
 LENGTH = 100
@@ -33,7 +34,8 @@ LENGTH = 100
 SEED_LENGTH = 40
 
 _SLICE_BYTES = 512 << 10
-_SORT_BYTES = 8 << 20
+#: Text hashed at once, and sorted at once. Their arrays then stay in a processor's cache.
+_HASH_BYTES, _SORT_BYTES = 32 << 10, 128 << 10
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -130,11 +132,15 @@ def _repeats(heads: np.ndarray, ids: np.ndarray, start: np.ndarray) -> np.ndarra
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, "text", _SLICE_BYTES):
-        data, bounds = utf8_buffer(part.column("text"))
-        if len(data) < LENGTH:
+        found = []
+        for piece in text_slices([part], "text", _HASH_BYTES):
+            data, bounds = utf8_buffer(piece.column("text"))
+            if len(data) >= LENGTH:
+                text, *columns = segments(data, bounds)
+                found.append((piece.column("id").to_numpy(zero_copy_only=False)[text], *columns))
+        if not found:
             continue
-        text, start, strings, key, whole, periodic = segments(data, bounds)
-        ids = part.column("id").to_numpy(zero_copy_only=False)[text]
+        ids, start, strings, key, whole, periodic = (np.concatenate(c) for c in zip(*found, strict=True))
         # Copies within these texts are settled here, so that a passage of very many
         # documents sends one row per slice of the corpus, not one per document.
         order = np.lexsort((start, ids, whole, key))
@@ -182,29 +188,38 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts_to_compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for text, found in zip(batch.column("text"), batch.column("found"), strict=True):
-            if found.is_valid:
-                data = (text.as_py() or "").encode()
-                rows = found.as_py()
-                yield pa.record_batch([pa.array([r["meeting"] for r in rows], pa.int64()), pa.array([r["id"] for r in rows], pa.int64()),
-                                       pa.array([r["start"] for r in rows], pa.int32()),
-                                       pa.array([data[r["start"]:r["start"] + r["strings"] - 1 + LENGTH] for r in rows], pa.binary())],
-                                      names=["meeting", "id", "start", "segment"])
+    for part in text_slices(batches, "text"):
+        rows = part.column("found").flatten()
+        if not len(rows):
+            continue
+        data, bounds = utf8_buffer(part.column("text"))
+        text = pc.list_parent_indices(part.column("found")).to_numpy()
+        start = bounds[text] + rows.field("start").to_numpy()
+        sizes = rows.field("strings").to_numpy().astype(np.int64) - 1 + LENGTH
+        # Another row of the same id may have a shorter text.
+        held = start + sizes <= bounds[text + 1]
+        rows, start, sizes = rows.filter(pa.array(held)), start[held], sizes[held]
+        ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        segment = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(data[ragged(start, sizes)])])
+        yield pa.record_batch([rows.field("meeting"), rows.field("id"), rows.field("start"), segment],
+                              names=["meeting", "id", "start", "segment"])
 
 
 def _sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of whole groups, as many groups at once as fit."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
-        held.append(batch)
-        if sum(b.nbytes for b in held) >= _SORT_BYTES:
-            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-            key = rows.column("meeting").to_numpy()
-            whole_groups = int(np.searchsorted(key, key[-1]))
-            if whole_groups:
-                yield _repeated(rows.slice(0, whole_groups))
-            held = [rows.slice(whole_groups)]
+    size, last = 0, None
+    for batch in filter(len, batches):
+        key = batch.column("meeting").to_numpy()
+        heads = np.flatnonzero(np.insert(key[1:] != key[:-1], 0, key[:1] != last))
+        before = np.append(0, np.cumsum(pc.binary_length(batch.column("segment")).to_numpy(), dtype=np.int64))
+        at = 0
+        while (enough := int(np.searchsorted(before[heads], before[at] + _SORT_BYTES - size))) < len(heads):
+            stop = int(heads[enough])
+            yield _repeated(pa.Table.from_batches([*held, batch.slice(at, stop - at)]).combine_chunks().to_batches()[0])
+            held, size, at = [], 0, stop
+        held.append(batch.slice(at))
+        size, last = size + int(before[-1] - before[at]), key[-1]
     if held:
         yield _repeated(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 

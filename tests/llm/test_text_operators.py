@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from conftest import data_dir
@@ -343,6 +344,24 @@ def test_repeated_rows_and_rows_without_an_id(spark):
     assert packing.pack_pieces(packing.tokenized_pieces(docs, JSON)).count() == 4
 
 
+def test_texts_of_one_id_may_differ_in_length(spark):
+    """The shorter text has no room for the other's repeated passage."""
+    texts = [(1, "x" * 300 + PASSAGE), (1, "short"), (2, "y" * 300 + PASSAGE)]  # made up for this test
+    kept = substrings.without_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert len(kept.collect()) == 3
+
+
+def test_groups_that_span_batches_are_sorted_whole(monkeypatch):
+    rng = np.random.default_rng(1)
+    segments = [bytes(rng.integers(97, 123, 130, np.uint8)) for _ in range(6)]
+    rows = pa.record_batch([pa.array(np.repeat([1, 2, 3], 12)), pa.array(range(36)), pa.array([0] * 36, pa.int32()),
+                            pa.array([segments[2 * (i // 12) + i % 2] for i in range(36)])], names=["meeting", "id", "start", "segment"])
+    monkeypatch.setattr(substrings, "_SORT_BYTES", 500)
+    found = list(substrings._sort(rows.slice(at, 5) for at in range(0, 36, 5)))
+    assert len(found) == 3
+    assert sorted(i for b in found for i in b.column("id").to_pylist()) == [i for i in range(36) if i % 12 > 1]
+
+
 def test_digest_queries_cover_the_table(spark):
     folder = data_dir("sf0.001")
     texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()}
