@@ -4,11 +4,13 @@ from conftest import assert_same_rows, rows_of_spark
 from pyspark.sql import functions as F
 
 from pitwall.operators.changes import earlier_rows, latest_version, read_version
-from pitwall.plans import refresh, results_changes
+from pitwall.operators.tables import session_setting
+from pitwall.plans import incremental, refresh, results_changes
 from pitwall.plans import refresh_sql as rsql
 from pitwall.plans.context import Run
 from pitwall.plans.marts import RACE_RESULTS_INCREMENTAL_COLUMNS
 from pitwall.sources.deliveries import DeliveredTables
+from pitwall.sources.feeds import FEEDS
 
 
 def test_incremental_mart_matches_sql(spark, medium_dir):
@@ -108,3 +110,13 @@ def test_changes_in_place_leave_earlier_versions(spark, medium_dir):
         assert rows_of_spark(read_version(spark, table, version, block)) == rows
     kept = spark.table(earlier_rows(table)).filter("version = 1").select(block).distinct().collect()
     assert [r[0] for r in kept] == [last]
+
+
+def test_loaded_rows_of_a_race_block_leave_one_task(spark):
+    """They can then be written without a second shuffle."""
+    laps = spark.createDataFrame([(race, 1, 1, 1, "1:30.000", 90000, "2024-03-04") for race in range(4000)],
+                                 f"{FEEDS['lap_times'].schema}, file_date string")
+    rows = incremental.fact_rows(Run.start(spark), FEEDS["lap_times"], laps).withColumn("task", F.spark_partition_id())
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = rows.groupBy("race_block").agg(F.countDistinct("task").alias("tasks"), F.count("*").alias("rows")).collect()
+    assert {(r.tasks, r.rows) for r in found} == {(1, 1000)} and len(found) == 4
