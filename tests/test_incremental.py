@@ -120,3 +120,23 @@ def test_loaded_rows_of_a_race_block_leave_one_task(spark):
     with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         found = rows.groupBy("race_block").agg(F.countDistinct("task").alias("tasks"), F.count("*").alias("rows")).collect()
     assert {(r.tasks, r.rows) for r in found} == {(1, 1000)} and len(found) == 4
+
+
+def test_a_new_lap_table_is_loaded_in_parts(spark, monkeypatch):
+    """Each is shuffled on its own, so that the disk never holds a shuffle of all laps."""
+    schema = f"{FEEDS['lap_times'].schema}, file_date string"
+    delivered = [(race, 1, 1, 1, "1:30.000", 90000, "2024-03-04") for race in [*range(0, 12000, 100), None, None]]
+    shaped, sizes = incremental.fact_rows, []
+
+    def counted(run, feed, rows):
+        sizes.append(rows.count())
+        return shaped(run, feed, rows)
+
+    monkeypatch.setattr(incremental, "fact_rows", counted)
+    run = Run.start(spark)
+    table = incremental.upsert_fact(run, FEEDS["lap_times"], spark.createDataFrame(delivered, schema))
+    assert max(sizes) < len(delivered) / 3 and sum(sizes) == len(delivered)
+    loaded = rows_of_spark(spark.table(table).select("race_id", "lap"))
+    assert loaded == [*((race, 1) for race in range(0, 12000, 100)), (None, 1), (None, 1)]
+    incremental.upsert_fact(run, FEEDS["lap_times"], spark.createDataFrame(delivered[:5], schema))
+    assert rows_of_spark(spark.table(table).select("race_id", "lap")) == loaded
